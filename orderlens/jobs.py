@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import quality
 from orderlens.plans import reports
-from orderlens.sources.catalog import load_order_tables
+from orderlens.sources import catalog
+from orderlens.sources.catalog import load_order_tables as _load
 from orderlens.sources.schemas import BATCH_TABLES
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str):
-    return load_order_tables(spark, tables_dir, names=names or list(BATCH_TABLES))
+    return _load(spark, tables_dir, names=names or list(BATCH_TABLES))
 
 
 # ---------------------------------------------------------------- business reports
@@ -112,3 +114,57 @@ def quarter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_product_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_product_trends(product_monthly_growth(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- loading, profiling and cleaning
+
+
+def load_order_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read and register the nine batch tables; one row of shape per table."""
+    return catalog.table_shapes(_tables(spark, tables_dir))
+
+
+def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.table_shapes(_tables(spark, tables_dir))
+
+
+def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.schema_report(spark, _tables(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profiles(_tables(spark, tables_dir))
+
+
+def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_audits(_tables(spark, tables_dir))
+
+
+def profile_order_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.profile_tables(_tables(spark, tables_dir))
+
+
+def drop_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.drop_duplicate_rows(_tables(spark, tables_dir, "geolocation")["geolocation"])
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.normalize_review_dates(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
+
+
+def normalize_numerics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.normalize_review_scores(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
+
+
+def fill_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers = _tables(spark, tables_dir, "customers")["customers"]
+    return quality.fill_unknown(customers, ["customer_state"]).select("customer_id", "customer_state")
+
+
+def drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reviews_with_scores(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
+
+
+def quarantine_bad_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bad, _good = quality.quarantine_bad_reviews(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
+    return bad
