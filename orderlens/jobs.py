@@ -8,9 +8,14 @@ Each job reads only the tables it needs and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.models import classifiers, evaluation, training
+from orderlens.models import preprocessing as prep
+from orderlens.models import split
 from orderlens.operators import quality
-from orderlens.plans import reports
+from orderlens.plans import features, reports
+from orderlens.session import fresh_subfolder
 from orderlens.sources import catalog
 from orderlens.sources.catalog import load_order_tables as _load
 from orderlens.sources.schemas import BATCH_TABLES
@@ -168,3 +173,186 @@ def drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad, _good = quality.quarantine_bad_reviews(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
     return bad
+
+
+# ---------------------------------------------------------------- order features
+
+FEATURE_TABLES = (
+    "customers",
+    "order_headers",
+    "order_items",
+    "order_payments",
+    "order_reviews",
+    "products",
+    "sellers",
+    "category_translation",
+)
+
+
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.build_order_features(_tables(spark, tables_dir, *FEATURE_TABLES))
+
+
+def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir)
+
+
+def payment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.payment_features(_tables(spark, tables_dir, "order_payments")["order_payments"])
+
+
+def enrich_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "order_items", "products", "category_translation", "sellers")
+    return features.enrich_items(t)
+
+
+def item_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.item_features(enrich_items(spark, tables_dir))
+
+
+def order_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.order_review_scores(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
+
+
+def review_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.review_score_distribution(order_review_scores(spark, tables_dir))
+
+
+def delivery_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.delivery_features(_tables(spark, tables_dir, "order_headers")["order_headers"])
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.calendar_features(_tables(spark, tables_dir, "order_headers")["order_headers"])
+
+
+def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.label_distribution(_features(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- model preparation
+
+
+def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, _test = split.train_test_split(_features(spark, tables_dir))
+    return train
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split.split_assignment(_features(spark, tables_dir))
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split.class_weights(_train_rows(spark, tables_dir))
+
+
+def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.impute_medians(_train_rows(spark, tables_dir))
+
+
+def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.index_categories(_train_rows(spark, tables_dir))
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _features(spark, tables_dir)
+    train, _test = split.train_test_split(rows)
+    return prep.one_hot_positions(rows, prep.index_categories(train))
+
+
+def _prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _features(spark, tables_dir)
+    train, _test = split.train_test_split(rows)
+    return prep.fit_preparation(train).transform(rows)
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.assembled(_prepared_rows(spark, tables_dir))
+
+
+def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prep.scaled(_prepared_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- satisfaction models
+
+
+def _run(spark: SparkSession, tables_dir: str) -> training.SatisfactionRun:
+    return training.SatisfactionRun(_features(spark, tables_dir))
+
+
+def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir).predictions(classifiers.LOGISTIC_REGRESSION)
+
+
+def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir).predictions(classifiers.DECISION_TREE)
+
+
+def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir).predictions(classifiers.RANDOM_FOREST)
+
+
+def gradient_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir).predictions(classifiers.GRADIENT_BOOSTED_TREES)
+
+
+def _trained(spark: SparkSession, tables_dir: str) -> training.SatisfactionRun:
+    run = _run(spark, tables_dir)
+    run.fit_all()
+    return run
+
+
+def train_satisfaction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and compare the four models, save the best and write its reports."""
+    run = _trained(spark, tables_dir)
+    run.save_best(fresh_subfolder(spark, "satisfaction-model"))
+    run.write_reports(fresh_subfolder(spark, "model-reports"))
+    return run.comparison()
+
+
+def save_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the best model, reload it and check it predicts the test rows as before.
+
+    One row: model, path, test_rows, matching_predictions.
+    """
+    run = _trained(spark, tables_dir)
+    name = run.best_name()
+    path = run.save_best(fresh_subfolder(spark, "satisfaction-model"))
+    reloaded = classifiers.score_orders(classifiers.load_model(path), run.split.test).select(
+        "order_id", F.col("prediction").alias("reloaded")
+    )
+    check = run.best_scored().select("order_id", "prediction").join(reloaded, "order_id")
+    return check.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.count_if(F.col("prediction") == F.col("reloaded")).alias("matching_predictions"),
+    ).select(F.lit(name).alias("model"), F.lit(path).alias("path"), "test_rows", "matching_predictions")
+
+
+def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the test orders with the saved best model, reloaded from storage."""
+    run = _trained(spark, tables_dir)
+    path = run.save_best(fresh_subfolder(spark, "satisfaction-model"))
+    _train, test = split.train_test_split(_features(spark, tables_dir))
+    scored = classifiers.score_orders(classifiers.load_model(path), test)
+    return classifiers.probability_table(scored)
+
+
+def write_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the comparison and the best model's five report tables; list what was written."""
+    run = _trained(spark, tables_dir)
+    paths = run.write_reports(fresh_subfolder(spark, "model-reports"))
+    return training.written_reports(spark, paths)
+
+
+def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _train, test = split.train_test_split(_features(spark, tables_dir))
+    return test
+
+
+def diagnose_by_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.diagnose_by_lateness(_test_rows(spark, tables_dir))
+
+
+def diagnose_by_delivery_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.diagnose_by_delivery_speed(_test_rows(spark, tables_dir))
