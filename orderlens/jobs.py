@@ -18,7 +18,8 @@ from orderlens.plans import features, reports
 from orderlens.session import fresh_subfolder
 from orderlens.sources import catalog
 from orderlens.sources.catalog import load_order_tables as _load
-from orderlens.sources.schemas import BATCH_TABLES
+from orderlens.sources.schemas import BATCH_TABLES, CART_LINES
+from orderlens.streaming import checkout, events, runner
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str):
@@ -356,3 +357,101 @@ def diagnose_by_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diagnose_by_delivery_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.diagnose_by_delivery_speed(_test_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- live order topic
+
+ONCE = {"availableNow": True}
+
+
+def _replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runner.read_recorded_topic(spark, tables_dir)
+
+
+def _cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.read_table(spark, tables_dir.rstrip("/") + "/cart_lines.parquet", CART_LINES)
+
+
+def decode_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.decode_order_events(runner.read_recorded_batch(spark, tables_dir))
+
+
+def late_arrival_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.late_arrival_events(runner.read_recorded_batch(spark, tables_dir))
+
+
+def archive_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the recorded topic into a JSON archive and read the archive back."""
+    out = fresh_subfolder(spark, "order-archive")
+    decoded = events.with_processing_time(events.decode_order_events(_replay(spark, tables_dir)))
+    q = runner.archive_stream(decoded, f"{out}/data", f"{out}/checkpoint", trigger=ONCE, name=None)
+    runner.await_all([q])
+    return runner.read_archive(spark, f"{out}/data")
+
+
+def stamp_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the topic, stamp each micro-batch's rows with its processing time, read back."""
+    out = fresh_subfolder(spark, "stamped-events")
+    stamped = events.with_processing_time(events.decode_order_events(_replay(spark, tables_dir)))
+    q = (
+        stamped.writeStream.format("parquet")
+        .option("path", f"{out}/data")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(**ONCE)
+        .start()
+    )
+    runner.await_all([q])
+    return spark.read.parquet(f"{out}/data")
+
+
+def _snapshot(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    out = fresh_subfolder(spark, name)
+    q = runner.publish_snapshots(result, f"{out}/table", f"{out}/checkpoint", trigger=ONCE)
+    runner.await_all([q])
+    return spark.read.parquet(f"{out}/table")
+
+
+def windowed_order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = events.with_processing_time(events.decode_order_events(_replay(spark, tables_dir)))
+    return _snapshot(spark, events.windowed_order_metrics(decoded), "processing-time-metrics")
+
+
+def event_time_order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = events.decode_order_events(_replay(spark, tables_dir))
+    return _snapshot(spark, events.event_time_order_metrics(decoded), "event-time-metrics")
+
+
+def dedupe_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = events.decode_order_events(_replay(spark, tables_dir))
+    return _snapshot(spark, events.dedupe_order_events(decoded), "deduped-events")
+
+
+def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the archive and metrics queries together on one replayed source.
+
+    One row per query: query, rows (archived records, or metric groups published).
+    """
+    out = fresh_subfolder(spark, "order-stream")
+    queries = runner.run_order_stream(
+        _replay(spark, tables_dir),
+        f"{out}/archive",
+        f"{out}/archive-checkpoint",
+        f"{out}/metrics-checkpoint",
+        trigger=ONCE,
+        metrics_sink="snapshot",
+        metrics_options={"path": f"{out}/metrics"},
+    )
+    runner.await_all(queries)
+    archived = runner.read_archive(spark, f"{out}/archive").agg(F.count(F.lit(1)).alias("rows"))
+    metrics = spark.read.parquet(f"{out}/metrics").agg(F.count(F.lit(1)).alias("rows"))
+    return archived.select(F.lit("archive").alias("query"), "rows").unionByName(
+        metrics.select(F.lit("windowed_metrics").alias("query"), "rows")
+    )
+
+
+def carts_to_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkout.carts_to_order_events(_cart_lines(spark, tables_dir))
+
+
+def publish_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkout.encode_order_events(carts_to_order_events(spark, tables_dir))

@@ -15,10 +15,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.models.preprocessing import fit_preparation
 from orderlens.models.split import class_weights, train_test_split, with_class_weights
+from orderlens.session import shared_folder
 
 WEIGHT = "class_weight"
 
@@ -82,6 +82,10 @@ def prepare_split(features: DataFrame, seed: int = 42) -> PreparedSplit:
     The prepared rows are persisted (memory, spilling to disk) because every classifier reads
     them several times; a lost executor recomputes its blocks from lineage.
     """
+    # One reliable checkpoint in the shared folder: every preparation stage and classifier
+    # reads these rows, and a lost executor then re-reads them instead of re-running the joins.
+    shared_folder(features.sparkSession)
+    features = features.checkpoint(eager=True)
     train, test = train_test_split(features, seed=seed)
     weights = class_weights(train)
     train = with_class_weights(train, weights)
@@ -137,7 +141,3 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
-
-
-def with_columns_like(df: DataFrame, other: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in other.columns])

@@ -52,11 +52,13 @@ def classification_metrics(pred: DataFrame, label: str = "label", prediction: st
     per_class = per_class.withColumns({"p": p, "r": r})
     f1 = F.when(F.col("p") + F.col("r") > 0, 2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))).otherwise(0.0)
     per_class = per_class.withColumn("f1", f1).withColumn("share", F.col("support") / F.sum("support").over(Window.partitionBy()))
+    # support_c / n x correct_c / support_c is correct_c / n, so weighted recall is computed as
+    # accuracy is and the two agree to the last bit.
     return per_class.agg(
         (F.sum("correct") / F.sum("support")).alias("accuracy"),
         F.sum(F.col("share") * F.col("f1")).alias("f1_score"),
         F.sum(F.col("share") * F.col("p")).alias("weighted_precision"),
-        F.sum(F.col("share") * F.col("r")).alias("weighted_recall"),
+        (F.sum("correct") / F.sum("support")).alias("weighted_recall"),
     )
 
 

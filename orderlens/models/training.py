@@ -35,6 +35,8 @@ class SatisfactionRun:
         self.split = C.prepare_split(features, seed=seed)
         self.models: dict[str, PipelineModel] = {}
         self.scored: dict[str, DataFrame] = {}
+        self._comparison: DataFrame | None = None
+        self._compared: tuple[str, ...] = ()
 
     def fit(self, name: str, **params) -> PipelineModel:
         """Fit one named classifier with its default settings (or ``params``) on train rows."""
@@ -55,8 +57,13 @@ class SatisfactionRun:
         return C.test_predictions(self.scored[name])
 
     def comparison(self) -> DataFrame:
-        """One row per fitted model, best first."""
-        return E.compare_models({n: C.test_predictions(s) for n, s in self.scored.items()})
+        """One row per fitted model, best first; evaluated once per set of fitted models."""
+        names = tuple(self.scored)
+        if self._comparison is None or self._compared != names:
+            table = E.compare_models({n: C.test_predictions(s) for n, s in self.scored.items()})
+            self._comparison = table.persist(StorageLevel.MEMORY_AND_DISK)
+            self._compared = names
+        return self._comparison
 
     def best_name(self) -> str:
         return self.comparison().select("model").first()["model"]
@@ -90,6 +97,8 @@ class SatisfactionRun:
         return paths
 
     def release(self) -> None:
+        if self._comparison is not None:
+            self._comparison.unpersist()
         for s in self.scored.values():
             s.unpersist()
         self.split.release()
