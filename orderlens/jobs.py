@@ -346,17 +346,18 @@ def write_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.written_reports(spark, paths)
 
 
-def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def test_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test rows of the order feature table."""
     _train, test = split.train_test_split(_features(spark, tables_dir))
     return test
 
 
 def diagnose_by_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.diagnose_by_lateness(_test_rows(spark, tables_dir))
+    return evaluation.diagnose_by_lateness(test_order_features(spark, tables_dir))
 
 
 def diagnose_by_delivery_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.diagnose_by_delivery_speed(_test_rows(spark, tables_dir))
+    return evaluation.diagnose_by_delivery_speed(test_order_features(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- live order topic
