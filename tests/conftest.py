@@ -6,11 +6,8 @@ from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, named by TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding sf0.001, sf0.01 and sf0.1 (and the odd-rows copy), named by TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")

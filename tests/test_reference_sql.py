@@ -1,0 +1,33 @@
+"""Every job with reference SQL returns the same rows as that SQL run by DuckDB.
+
+The SQL is written independently of the Spark code, straight from what each query returns.
+"""
+
+import pytest
+
+from orderlens import jobs
+from orderlens.sql_files import all_reference_sql
+from tests.compare import assert_same
+
+CASES = sorted(all_reference_sql().items())
+ORDERED = {
+    "monthly_revenue",
+    "quarterly_growth",
+    "review_by_delivery_speed",
+    "review_score_distribution",
+    "label_distribution",
+    "quarter_trend",
+    "confusion_matrix",
+}
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, name, sql):
+    job = getattr(jobs, name)
+    assert_same(job(spark, sf001), sql, sf001, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["category_revenue_share", "late_delivery_by_state", "seller_scorecard"])
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+    sql = all_reference_sql()[name]
+    assert_same(getattr(jobs, name)(spark, odd_dir), sql, odd_dir)
