@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import col_of
+from orderlens.session import shared_folder
 
 
 def previous_value(
@@ -51,12 +52,17 @@ def top_n(df: DataFrame, order_by: Sequence[Column], n: int) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def above_mean(df: DataFrame, value: str) -> DataFrame:
+def above_mean(df: DataFrame, value: str, materialize: bool = True) -> DataFrame:
     """Rows whose exact ``value`` is strictly above the exact mean of ``value`` over all rows.
 
-    The mean comes from an uncorrelated scalar subquery, compared as value x n > sum so that no
-    rounded quotient enters the comparison.
+    The mean comes from one uncorrelated scalar subquery returning (sum, count), compared as
+    value x count > sum so that no rounded quotient enters the comparison. ``df`` is usually an
+    aggregate (one row per person or seller); with ``materialize`` it is written once to the
+    checkpoint folder first, so the expensive joins and shuffles below it run once rather than
+    once for the rows and again for the mean.
     """
-    total = df.agg(F.sum(value)).scalar()
-    count = df.agg(F.count(value)).scalar()
-    return df.where(F.col(value) * count > total)
+    if materialize:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    stats = df.agg(F.struct(F.sum(value).alias("total"), F.count(value).alias("n")).alias("stats")).scalar()
+    return df.where(F.col(value) * stats["n"] > stats["total"])
