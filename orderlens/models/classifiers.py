@@ -76,16 +76,27 @@ class PreparedSplit:
         self.test.unpersist()
 
 
-def prepare_split(features: DataFrame, seed: int = 42) -> PreparedSplit:
+def deterministic_layout(df: DataFrame, key: str = "order_id", partitions: int | None = None) -> DataFrame:
+    """Hash-partition on ``key`` into a fixed number of partitions and sort inside each.
+
+    Tree learners sample rows to find split candidates, so their result depends on which rows
+    sit in which partition and in what order. Rows arriving from a shuffle have no fixed order;
+    this layout makes refits on the same data give the same model.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
+def prepare_split(features: DataFrame, seed: int = 42, partitions: int | None = None) -> PreparedSplit:
     """Split by order, weight the classes and fit the feature preparation on training rows.
 
     The prepared rows are persisted (memory, spilling to disk) because every classifier reads
-    them several times; a lost executor recomputes its blocks from lineage.
+    them several times; a lost executor recomputes its blocks from the checkpoint.
     """
     # One reliable checkpoint in the shared folder: every preparation stage and classifier
     # reads these rows, and a lost executor then re-reads them instead of re-running the joins.
     shared_folder(features.sparkSession)
-    features = features.checkpoint(eager=True)
+    features = deterministic_layout(features, partitions=partitions).checkpoint(eager=True)
     train, test = train_test_split(features, seed=seed)
     weights = class_weights(train)
     train = with_class_weights(train, weights)

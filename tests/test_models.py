@@ -151,3 +151,14 @@ def test_exact_auc_matches_pair_counting_with_ties(spark):
 def test_auc_is_null_with_one_class(spark):
     df = spark.createDataFrame([(0.1, 1.0), (0.2, 1.0)], "score double, label double")
     assert evaluation.roc_auc(df, "score").first()["roc_auc"] is None
+
+
+def test_refitting_gives_the_same_predictions(feats):
+    first = SatisfactionRun(feats)
+    second = SatisfactionRun(feats)
+    for name in [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]:
+        a = first.predictions(name).select("order_id", F.col("probability_1").alias("a"))
+        b = second.predictions(name).select("order_id", F.col("probability_1").alias("b"))
+        assert a.join(b, "order_id").where(F.col("a") != F.col("b")).count() == 0
+    first.release()
+    second.release()
