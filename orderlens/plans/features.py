@@ -85,14 +85,11 @@ def payment_features(payments: DataFrame) -> DataFrame:
 def enrich_items(t: Tables) -> DataFrame:
     """Every item row with its product measures, English category, seller state and volume."""
     items = t["order_items"].select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    products = t["products"]
-    translation = t["category_translation"]
+    # The translation has one row per category name, so it is broadcast to the products; items
+    # then join products on product_id and never shuffle on the few, skewed category names.
+    products = t["products"].join(F.broadcast(t["category_translation"]), "product_category_name", "left")
     sellers = t["sellers"].select("seller_id", "seller_state")
-    joined = (
-        items.join(products, "product_id", "left")
-        .join(translation, "product_category_name", "left")
-        .join(sellers, "seller_id", "left")
-    )
+    joined = items.join(products, "product_id", "left").join(sellers, "seller_id", "left")
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
     return joined.select(
         "order_id",
@@ -201,9 +198,11 @@ def build_order_features(t: Tables, satisfied_at: float = SATISFIED_AT) -> DataF
     )
     scores = order_review_scores(t["order_reviews"])
     customers = t["customers"].select("customer_id", "customer_state")
+    # The customer join comes first; the three joins on order_id then share one partitioning,
+    # since each roll-up is already hash-partitioned on order_id by its own aggregation.
     joined = (
-        base.join(scores, "order_id")
-        .join(customers, "customer_id", "left")
+        base.join(customers, "customer_id", "left")
+        .join(scores, "order_id")
         .join(payment_features(t["order_payments"]), "order_id", "left")
         .join(item_features(enrich_items(t)), "order_id", "left")
     )

@@ -164,15 +164,20 @@ def product_monthly_growth(t: Tables) -> DataFrame:
 def category_monthly_revenue(t: Tables) -> DataFrame:
     """Item revenue per English category and purchase month, with its share of the month."""
     orders = t["order_headers"].select("order_id", utc_month("order_purchase_timestamp").alias("month"))
-    categories = _translated_products(t)
-    cm = (
+    # Items meet orders once, then shrink to one row per product and month before the category
+    # join, so the large side is shuffled a single time.
+    per_product = (
         t["order_items"]
         .select("order_id", "product_id", "price")
-        .join(categories, "product_id")
         .join(orders, "order_id")
-        .groupBy("product_category_name_english", "month")
+        .groupBy("product_id", "month")
         .agg(money_sum("price").alias("rev"))
     )
+    cm = (
+        per_product.join(_translated_products(t), "product_id")
+        .groupBy("product_category_name_english", "month")
+        .agg(F.sum("rev").alias("rev"))
+    )
     return cm.select(
         "product_category_name_english",
         "month",
@@ -204,7 +209,8 @@ def _translated_products(t: Tables) -> DataFrame:
     products = t["products"].select("product_id", "product_category_name").where(
         F.col("product_category_name").isNotNull()
     )
-    return products.join(t["category_translation"], "product_category_name").select(
+    # One row per category name: broadcast, so products never shuffle on the skewed category.
+    return products.join(F.broadcast(t["category_translation"]), "product_category_name").select(
         "product_id", "product_category_name_english"
     )
 
