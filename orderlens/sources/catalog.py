@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.columns import parse_datetime_text
 from orderlens.sources.schemas import BATCH_TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -40,7 +41,13 @@ def bind_schema(df: DataFrame, schema: T.StructType, source: str = "input") -> D
         actual = df.schema[f.name].dataType
         c = F.col(f.name)
         if actual != f.dataType:
-            c = c.try_cast(f.dataType) if isinstance(actual, T.StringType) else c.cast(f.dataType)
+            if isinstance(actual, T.StringType) and isinstance(f.dataType, T.TimestampType):
+                # yyyy-MM-dd HH:mm:ss texts are UTC whatever the session time zone.
+                c = F.coalesce(parse_datetime_text(c), c.try_cast(f.dataType))
+            elif isinstance(actual, T.StringType):
+                c = c.try_cast(f.dataType)
+            else:
+                c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(cols)
 

@@ -111,3 +111,21 @@ def test_follow_up_reports(t):
     top = rows(reports.top_product_trends(reports.product_monthly_growth(t), n=1))
     assert sorted(r[0] for r in top) == ["p1", "p1"]
     assert {r[4] for r in top} == {"p1"}
+
+
+def test_csv_catalog_gives_the_same_reports(spark, t, tmp_path):
+    from orderlens.sources.catalog import load_order_tables
+    from orderlens.sources.reports import write_report
+
+    for name, df in t.items():
+        write_report(df.coalesce(1), str(tmp_path / f"{name}.csv"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        from_csv = load_order_tables(spark, str(tmp_path), fmt="csv")
+        got = rows(reports.monthly_revenue(from_csv))
+        features_csv = sorted(rows(features.build_order_features(from_csv)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == rows(reports.monthly_revenue(t))
+    assert features_csv == sorted(rows(features.build_order_features(t)))
+    assert spark.sql("SELECT count(*) FROM order_headers").first()[0] == 5
