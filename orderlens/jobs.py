@@ -282,20 +282,32 @@ def _run(spark: SparkSession, tables_dir: str) -> training.SatisfactionRun:
     return training.SatisfactionRun(_features(spark, tables_dir))
 
 
+def _finish(run: training.SatisfactionRun, result: DataFrame) -> DataFrame:
+    """Write the (small) result to the checkpoint folder, then free the run's cached rows."""
+    out = result.checkpoint(eager=True)
+    run.release()
+    return out
+
+
+def _one_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return _finish(run, run.predictions(name))
+
+
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).predictions(classifiers.LOGISTIC_REGRESSION)
+    return _one_model(spark, tables_dir, classifiers.LOGISTIC_REGRESSION)
 
 
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).predictions(classifiers.DECISION_TREE)
+    return _one_model(spark, tables_dir, classifiers.DECISION_TREE)
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).predictions(classifiers.RANDOM_FOREST)
+    return _one_model(spark, tables_dir, classifiers.RANDOM_FOREST)
 
 
 def gradient_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).predictions(classifiers.GRADIENT_BOOSTED_TREES)
+    return _one_model(spark, tables_dir, classifiers.GRADIENT_BOOSTED_TREES)
 
 
 def _trained(spark: SparkSession, tables_dir: str) -> training.SatisfactionRun:
@@ -309,7 +321,7 @@ def train_satisfaction_models(spark: SparkSession, tables_dir: str) -> DataFrame
     run = _trained(spark, tables_dir)
     run.save_best(fresh_subfolder(spark, "satisfaction-model"))
     run.write_reports(fresh_subfolder(spark, "model-reports"))
-    return run.comparison()
+    return _finish(run, run.comparison())
 
 
 def save_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,29 +332,29 @@ def save_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _trained(spark, tables_dir)
     name = run.best_name()
     path = run.save_best(fresh_subfolder(spark, "satisfaction-model"))
-    reloaded = classifiers.score_orders(classifiers.load_model(path), run.split.test).select(
+    reloaded = classifiers.score_orders(classifiers.load_model(path), run.split.raw_test).select(
         "order_id", F.col("prediction").alias("reloaded")
     )
     check = run.best_scored().select("order_id", "prediction").join(reloaded, "order_id")
-    return check.agg(
+    return _finish(run, check.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("prediction") == F.col("reloaded")).alias("matching_predictions"),
-    ).select(F.lit(name).alias("model"), F.lit(path).alias("path"), "test_rows", "matching_predictions")
+    ).select(F.lit(name).alias("model"), F.lit(path).alias("path"), "test_rows", "matching_predictions"))
 
 
 def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the test orders with the saved best model, reloaded from storage."""
     run = _trained(spark, tables_dir)
     path = run.save_best(fresh_subfolder(spark, "satisfaction-model"))
-    _train, test = split.train_test_split(_features(spark, tables_dir))
-    scored = classifiers.score_orders(classifiers.load_model(path), test)
-    return classifiers.probability_table(scored)
+    scored = classifiers.score_orders(classifiers.load_model(path), run.split.raw_test)
+    return _finish(run, classifiers.probability_table(scored))
 
 
 def write_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the comparison and the best model's five report tables; list what was written."""
     run = _trained(spark, tables_dir)
     paths = run.write_reports(fresh_subfolder(spark, "model-reports"))
+    run.release()
     return training.written_reports(spark, paths)
 
 

@@ -70,6 +70,7 @@ class PreparedSplit:
     preparation: PipelineModel
     train: DataFrame
     test: DataFrame
+    raw_test: DataFrame
 
     def release(self) -> None:
         self.train.unpersist()
@@ -104,7 +105,7 @@ def prepare_split(features: DataFrame, seed: int = 42, partitions: int | None =
     prep = fit_preparation(train)
     train_p = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     test_p = prep.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedSplit(prep, train_p, test_p)
+    return PreparedSplit(prep, train_p, test_p, test)
 
 
 def fit_classifier(split: PreparedSplit, estimator) -> PipelineModel:

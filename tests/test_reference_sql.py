@@ -27,7 +27,7 @@ def test_job_matches_reference_sql(spark, sf001, name, sql):
     assert_same(job(spark, sf001), sql, sf001, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["category_revenue_share", "late_delivery_by_state", "seller_scorecard"])
-def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
-    sql = all_reference_sql()[name]
-    assert_same(getattr(jobs, name)(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name, sql):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    assert_same(getattr(jobs, name)(spark, odd_dir), sql, odd_dir, ordered=name in ORDERED)
