@@ -16,6 +16,28 @@ from orderlens.functions.columns import col_of
 from orderlens.session import shared_folder
 
 
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_size_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate of ``df`` from its optimized plan (file sizes, no job is run)."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint a broadcast only when the estimated size is known and below ``limit_bytes``.
+
+    Above the limit (or without an estimate) the join is left to the planner, which then
+    shuffles both sides and lets adaptive execution split skewed partitions.
+    """
+    size = estimated_size_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit_bytes else df
+
+
 def previous_value(
     value: Column | str,
     order_by: Sequence[str],

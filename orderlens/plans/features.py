@@ -19,6 +19,7 @@ from orderlens.functions.columns import (
     utc_wallclock,
 )
 from orderlens.operators.quality import UNKNOWN, fill_unknown
+from orderlens.operators.relational import broadcast_if_small
 from orderlens.sources.catalog import Tables
 
 NUMERIC_FEATURES: list[str] = [
@@ -85,9 +86,11 @@ def payment_features(payments: DataFrame) -> DataFrame:
 def enrich_items(t: Tables) -> DataFrame:
     """Every item row with its product measures, English category, seller state and volume."""
     items = t["order_items"].select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    # The translation has one row per category name, so it is broadcast to the products; items
-    # then join products on product_id and never shuffle on the few, skewed category names.
-    products = t["products"].join(F.broadcast(t["category_translation"]), "product_category_name", "left")
+    # The translation has one row per category name, so it is broadcast to the products (after a
+    # size check); items then join products on product_id and never shuffle on the few, skewed
+    # category names.
+    translation = broadcast_if_small(t["category_translation"])
+    products = t["products"].join(translation, "product_category_name", "left")
     sellers = t["sellers"].select("seller_id", "seller_state")
     joined = items.join(products, "product_id", "left").join(sellers, "seller_id", "left")
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")

@@ -24,6 +24,7 @@ from orderlens.functions.columns import (
 )
 from orderlens.operators.relational import (
     above_mean,
+    broadcast_if_small,
     group_total,
     previous_value,
     top_n,
@@ -209,8 +210,9 @@ def _translated_products(t: Tables) -> DataFrame:
     products = t["products"].select("product_id", "product_category_name").where(
         F.col("product_category_name").isNotNull()
     )
-    # One row per category name: broadcast, so products never shuffle on the skewed category.
-    return products.join(F.broadcast(t["category_translation"]), "product_category_name").select(
+    # One row per category name: broadcast after a size check, so products do not shuffle on the
+    # few, skewed category names.
+    return products.join(broadcast_if_small(t["category_translation"]), "product_category_name").select(
         "product_id", "product_category_name_english"
     )
 

@@ -56,3 +56,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     shuffled = {k: v.repartition(5) for k, v in t.items()}
     for fn in [reports.monthly_revenue, reports.high_revenue_low_rating_sellers, reports.seller_scorecard]:
         assert sorted(map(tuple, fn(t).collect())) == sorted(map(tuple, fn(shuffled).collect()))
+
+
+def test_translation_is_broadcast_only_after_a_size_check(spark, sf0001):
+    from orderlens.operators.relational import broadcast_if_small, estimated_size_bytes
+
+    t = load_order_tables(spark, sf0001)
+    size = estimated_size_bytes(t["category_translation"])
+    assert size is not None and size < 1024 * 1024
+    hinted = plan_text(t["products"].join(broadcast_if_small(t["category_translation"]), "product_category_name"))
+    assert "BroadcastHashJoin" in hinted
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = plan_text(t["products"].join(broadcast_if_small(t["category_translation"], limit_bytes=1), "product_category_name"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in big
