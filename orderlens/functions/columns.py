@@ -112,11 +112,6 @@ def rounded_ratio(
     return F.when(d != 0, signed.cast("double") / F.lit(float(10**places)))
 
 
-def round_money(c: Column | str, places: int = 2) -> Column:
-    """Round an exact decimal half away from zero and return it as a double."""
-    return F.round(col_of(c), places).cast("double")
-
-
 def first_non_null_by(value: Column | str, order: Column | str) -> Column:
     """The non-NULL value with the lowest ``order``, ties by value ascending; NULL if none."""
     v = col_of(value)

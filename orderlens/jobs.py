@@ -172,8 +172,14 @@ def drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing review rows to a quarantine table and return that table.
+
+    The passing rows are what later steps read; here they are only split off.
+    """
     bad, _good = quality.quarantine_bad_reviews(_tables(spark, tables_dir, "order_reviews")["order_reviews"])
-    return bad
+    path = fresh_subfolder(spark, "review-quarantine")
+    quality.write_quarantine(bad, path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- order features

@@ -18,16 +18,6 @@ from orderlens.models import classifiers as C
 from orderlens.models import evaluation as E
 from orderlens.sources.reports import read_report, write_report
 
-REPORTS = (
-    "model_comparison",
-    "sample_predictions",
-    "confusion_matrix",
-    "diagnose_by_prediction",
-    "diagnose_by_lateness",
-    "diagnose_by_delivery_speed",
-)
-
-
 class SatisfactionRun:
     """Holds the prepared split, the fitted models and their test predictions."""
 
