@@ -427,7 +427,7 @@ def _snapshot(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
     out = fresh_subfolder(spark, name)
     q = runner.publish_snapshots(result, f"{out}/table", f"{out}/checkpoint", trigger=ONCE)
     runner.await_all([q])
-    return spark.read.parquet(f"{out}/table")
+    return runner.read_latest_snapshot(spark, f"{out}/table")
 
 
 def windowed_order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,7 +462,7 @@ def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     runner.await_all(queries)
     archived = runner.read_archive(spark, f"{out}/archive").agg(F.count(F.lit(1)).alias("rows"))
-    metrics = spark.read.parquet(f"{out}/metrics").agg(F.count(F.lit(1)).alias("rows"))
+    metrics = runner.read_latest_snapshot(spark, f"{out}/metrics").agg(F.count(F.lit(1)).alias("rows"))
     return archived.select(F.lit("archive").alias("query"), "rows").unionByName(
         metrics.select(F.lit("windowed_metrics").alias("query"), "rows")
     )

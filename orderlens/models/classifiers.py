@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -14,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.models.preprocessing import fit_preparation
 from orderlens.models.split import class_weights, train_test_split, with_class_weights
@@ -145,11 +147,37 @@ def probability_table(scored: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save the fitted pipeline, replacing any earlier copy at ``path``."""
-    model.write().overwrite().save(path)
+VERSION_PREFIX = "model-"
+
+
+def _subfolders(spark, path: str) -> list[str]:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def save_model(model: PipelineModel, folder: str) -> str:
+    """Save the fitted pipeline as the newest version under ``folder``; return its path.
+
+    Each save writes a new, time-ordered version folder, so a newer model supersedes earlier
+    copies without anything being deleted; ``load_model(folder)`` reads the newest one.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{folder.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
     return path
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved pipeline from its version folder, or the newest version under a folder."""
+    spark = SparkSession.active()
+    names = _subfolders(spark, path)
+    if "metadata" in names or not names:
+        return PipelineModel.load(path)
+    versions = sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    if not versions:
+        return PipelineModel.load(path)
+    return PipelineModel.load(f"{path.rstrip('/')}/{versions[-1]}")

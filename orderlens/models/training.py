@@ -64,8 +64,9 @@ class SatisfactionRun:
     def best_scored(self) -> DataFrame:
         return self.scored[self.best_name()]
 
-    def save_best(self, path: str) -> str:
-        return C.save_model(self.best_model(), path)
+    def save_best(self, folder: str) -> str:
+        """Save the best model as the newest version under ``folder``; return its path."""
+        return C.save_model(self.best_model(), folder)
 
     def reports(self) -> dict[str, DataFrame]:
         """The comparison and five tables describing the best model's test rows."""

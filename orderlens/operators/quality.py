@@ -188,8 +188,9 @@ def quarantine_bad_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, good
 
 
-def write_quarantine(bad: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store failing rows as a Parquet table for later inspection."""
+def write_quarantine(bad: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store failing rows as a Parquet table for later inspection (an existing table is an error
+    unless another save mode is passed)."""
     bad.write.mode(mode).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Satisfaction models: split, weights, encodings, scaling, training, persistence and metrics."""
 
 import math
+import os
 import random
 from fractions import Fraction
 
@@ -119,9 +120,12 @@ def test_metrics_agree_with_mllib_evaluators(run):
 
 
 def test_saved_model_predicts_the_same(run, feats, tmp_path):
-    path = run.save_best(str(tmp_path / "model"))
-    run.save_best(path)  # overwriting an earlier copy is allowed
-    reloaded = classifiers.load_model(path)
+    folder = str(tmp_path / "model")
+    first = run.save_best(folder)
+    newest = run.save_best(folder)  # a newer copy supersedes the earlier one
+    assert newest > first and os.path.isdir(first) and os.path.isdir(newest)
+    reloaded = classifiers.load_model(folder)
+    assert type(reloaded.stages[-1]) is type(classifiers.load_model(newest).stages[-1])
     _, raw_test = split.train_test_split(feats)
     again = classifiers.score_orders(reloaded, raw_test).select("order_id", F.col("prediction").alias("p2"))
     joined = run.best_scored().select("order_id", "prediction").join(again, "order_id")
