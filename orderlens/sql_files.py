@@ -1,4 +1,4 @@
-"""Access to the reference SQL kept beside each query's code.
+"""Access to the SQL statements kept beside each query's code.
 
 Each ``<package>/sql/<query>.sql`` states in DuckDB SQL what the query of the same name returns,
 over views named after the batch tables. Tests run it next to the Spark job and compare.
@@ -11,7 +11,7 @@ from importlib import resources
 SQL_PACKAGES = ("orderlens.plans", "orderlens.operators", "orderlens.models", "orderlens.streaming")
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The SQL text for query ``name``, or None when no package holds one."""
     for pkg in SQL_PACKAGES:
         f = resources.files(pkg) / "sql" / f"{name}.sql"
@@ -20,8 +20,8 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every query name with reference SQL, mapped to its text."""
+def all_expected_sql() -> dict[str, str]:
+    """Every query name with expected SQL, mapped to its text."""
     out: dict[str, str] = {}
     for pkg in SQL_PACKAGES:
         folder = resources.files(pkg) / "sql"

@@ -1,4 +1,4 @@
-"""Compare a Spark result with the DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with the DuckDB statement of the same query over the same Parquet tables."""
 
 from __future__ import annotations
 
