@@ -441,8 +441,12 @@ def event_time_order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the topic through the stateful dedup; the change log is read back per order id."""
     decoded = events.decode_order_events(_replay(spark, tables_dir))
-    return _snapshot(spark, events.dedupe_order_events(decoded), "deduped-events")
+    out = fresh_subfolder(spark, "deduped-events")
+    q = runner.publish_changes(events.dedupe_order_events(decoded), f"{out}/changes", f"{out}/checkpoint", ONCE)
+    runner.await_all([q])
+    return runner.read_latest_rows(spark, f"{out}/changes", ["order_id"])
 
 
 def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
