@@ -133,3 +133,21 @@ def test_rounded_ratio_half_cases(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 1000), (1, 0), (None, 3)], "n long, d long")
     got = [r[0] for r in df.select(rounded_ratio("n", "d", places=2)).collect()]
     assert got == [0.13, -0.13, 0.01, None, None]
+
+
+def test_generic_numeric_and_timestamp_normalisation(spark):
+    # Made-up text columns as a CSV export leaves them.
+    rows = [("1", " 2.50 ", "2023-01-01 00:00:00", "x"), ("n/a", "", " 2023-12-31 23:59:59 ", None)]
+    df = spark.createDataFrame(rows, "seq string, value string, ts string, keep string")
+    nums = quality.normalize_numerics(df, {"seq": "int", "value": "double"}, keep=["keep"])
+    assert [tuple(r) for r in nums.collect()] == [("x", 1, 2.5), (None, None, None)]
+    times = quality.normalize_timestamps(df, ["ts"]).select(F.unix_seconds("ts")).collect()
+    assert [r[0] for r in times] == [1672531200, 1704067199]
+
+
+def test_csv_without_schema_infers_types(spark, tmp_path):
+    spark.createDataFrame([(1, 2.5, "a")], "i int, d double, s string").write.option("header", "true").csv(
+        str(tmp_path / "t")
+    )
+    df = catalog.read_csv_table(spark, str(tmp_path / "t"))
+    assert dict(df.dtypes) == {"i": "int", "d": "double", "s": "string"}
