@@ -26,7 +26,9 @@ def build_session(
     """Create or reuse a session with the package defaults.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` so that one shuffle
-    partition holds roughly 100-200 MB; adaptive execution then coalesces small ones.
+    partition holds roughly 100-200 MB; adaptive execution then coalesces small ones. Scan splits
+    follow ``spark.sql.files.maxPartitionBytes`` (128 MB by default), which suits Parquet tables
+    of any size; pass ``extra`` to change either for very wide or very skewed tables.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
