@@ -95,8 +95,8 @@ def nearest_neighbours(
     table: DataFrame,
     is_query: Column,
     k: int = 20,
-    tables: int = 14,
-    probes: int = 12,
+    tables: int = 12,
+    probes: int = 10,
     seed: int = 7,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -154,7 +154,9 @@ def nearest_neighbours(
             "query_id long, vec_id long, score double",
         )
     )
-    best = written(best_per_query(found.distinct(), k), "neighbours")
+    # the same pair can meet in several tables, with sums that differ in the last bit
+    pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = written(best_per_query(pairs, k), "neighbours")
 
     served = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     lacking = rows.where(is_query).join(served, "vec_id", "left_anti").select("vec_id", "vec")

@@ -7,7 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import cross_polytope, sentencepiece_codec, token_files, top_k_search
+from orderlens.llm import (
+    cross_polytope,
+    sentencepiece_codec,
+    sequence_packing,
+    token_files,
+    top_k_search,
+)
 from orderlens.session import fresh_subfolder
 
 
@@ -52,3 +58,12 @@ def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings that hashing finds for every twentieth embedding."""
     vectors = _table(spark, tables_dir, "embeddings")
     return cross_polytope.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 ids."""
+    pieces = sequence_packing.cut_documents(
+        _table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), 2048
+    )
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return sequence_packing.pack_sequences(digests, 2048)
