@@ -11,11 +11,22 @@ from orderlens.llm import (
     cross_polytope,
     sentencepiece_codec,
     sequence_packing,
+    simhash_groups,
     token_files,
     top_k_search,
+    url_rules,
 )
 from orderlens.session import fresh_subfolder
 
+# Web addresses to take or leave, by host and beginning of the path; the longest fitting rule counts.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -67,3 +78,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return sequence_packing.pack_sequences(digests, 2048)
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_groups.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's address."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)

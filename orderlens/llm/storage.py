@@ -37,3 +37,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     with shuffles_removed_after_use(spark):
         df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def publish_file(spark: SparkSession, name: str, data: bytes) -> str:
+    """Keep ``data`` as a file in the shared folder and have Spark hand it to every executor.
+
+    Returns the file's name for ``SparkFiles.get``.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(fresh_subfolder(spark, name))
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    stream.write(bytearray(data))
+    stream.close()
+    spark.sparkContext.addFile(path.toString())
+    return path.getName()
