@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     cross_polytope,
+    repeated_passages,
     sentencepiece_codec,
     sequence_packing,
     simhash_groups,
@@ -89,3 +90,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's address."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur more than once."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_repeated_passages(docs)
+    return cut.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
