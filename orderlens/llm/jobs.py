@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     cross_polytope,
+    importance_resampling,
     repeated_passages,
     sentencepiece_codec,
     sequence_packing,
     simhash_groups,
     token_files,
     top_k_search,
+    toxicity,
     url_rules,
 )
 from orderlens.session import fresh_subfolder
@@ -99,3 +101,19 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that resemble those labelled good, with their log importance weights."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return importance_resampling.resample(docs, labels, keep=["doc_id"])
+
+
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt without the quarter of them that is held out."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = toxicity.toxicity_scores(docs, labels, ~held_out, keep=["doc_id"])
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )

@@ -14,7 +14,7 @@ move each byte hundreds of times. Two things keep it small without losing a matc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.rolling_hash import RollingHash
-from orderlens.llm.storage import written
+from orderlens.llm.storage import scratch, written
 from orderlens.llm.text_batches import bytes_of, text_slices
 
 MIN_BYTES = 200
@@ -100,7 +100,7 @@ def _suffixes(rows: DataFrame, min_bytes: int) -> DataFrame:
     return rows.select("row", "text").mapInArrow(run, _SUFFIX)
 
 
-def _neighbours(suffixes: DataFrame) -> DataFrame:
+def _neighbours(suffixes: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Sort all suffixes and compare each with the one before and the one after it.
 
     Adds ``repeats`` (a neighbour has the same bytes) and ``partly`` (a neighbour has the same core
@@ -142,7 +142,7 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
     schema = f"{_SUFFIX}, repeats boolean, partly boolean, edge byte"
     ranges = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     compared = ranges.mapInArrow(compare, schema).where("repeats or partly or edge > 0")
-    compared = written(compared, "sorted-suffixes")
+    compared = write(compared, "sorted-suffixes")
 
     ends = compared.where("edge > 0").orderBy(*_ORDER).collect()
     settled = []
@@ -199,7 +199,7 @@ def _cut(stretches: DataFrame, excerpts: DataFrame, width: int, min_bytes: int)
     return keys.join(excerpts, ["row", "sync"]).mapInArrow(run, _SUFFIX)
 
 
-def cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
+def cut_out(text: pa.Array, spans: pa.Array, whole_characters: bool = False) -> pa.Array:
     """Each text's bytes without its spans (from, to), which may overlap, and what went."""
     out = []
     for data, cuts in zip(text.to_pylist(), spans.to_pylist()):
@@ -211,13 +211,18 @@ def cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
                 runs += 1
             end = max(end, cut[1])
         kept = b"".join([*kept, data[end:]])
+        if whole_characters and runs:
+            kept = kept.decode(errors="ignore").encode()
         out.append({"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": runs, "kept": kept})
     kinds = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
     return pa.array(out, pa.struct(kinds))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    text_col: str = "text",
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut every passage of ``min_bytes`` or more bytes out of a text that also begins elsewhere.
 
@@ -227,7 +232,8 @@ def remove_repeated_passages(
 
     Returns all columns of ``docs`` (``text`` unchanged) with ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept`` (the remaining bytes, which may hold a part of a
-    character); columns of these names in ``docs`` are replaced. A null text counts as empty.
+    character, unless ``whole_characters`` drops such parts too); columns of these names in ``docs``
+    are replaced. A null text counts as empty.
     Repeated rows are copies of each other. Texts are written to the shared folder once.
     """
     if min_bytes <= SYNC_BYTES:
@@ -241,16 +247,21 @@ def remove_repeated_passages(
     text = F.col("doc").getField(text_col)
     texts = numbered.where(text.isNotNull()).select("row", text.cast("binary").alias("text"))
 
-    compared = _neighbours(written(_suffixes(texts, min_bytes), "suffixes"))
-    excerpts = written(_excerpts(compared.where("partly"), texts, min_bytes), "excerpts")
-    levels = [compared]
-    for width in (BLOCK_WINDOWS, 1):
-        smaller = written(_cut(levels[-1].where("partly"), excerpts, width, min_bytes), "suffixes")
-        levels.append(_neighbours(smaller))
-
     span = F.struct(F.col("first").alias("from"), (F.col("last") + min_bytes).alias("to"))
-    repeated = reduce(DataFrame.union, (x.where("repeats").select("row", span.alias("span")) for x in levels))
-    spans = repeated.groupBy("row").agg(F.collect_set("span").alias("spans"))
-    cut = F.arrow_udf(cut_out, "n_bytes long, n_removed long, n_spans long, kept binary")
+    with scratch(docs.sparkSession) as write:
+        compared = _neighbours(write(_suffixes(texts, min_bytes), "suffixes"), write)
+        excerpts = write(_excerpts(compared.where("partly"), texts, min_bytes), "excerpts")
+        levels = [compared]
+        for width in (BLOCK_WINDOWS, 1):
+            smaller = write(_cut(levels[-1].where("partly"), excerpts, width, min_bytes), "suffixes")
+            levels.append(_neighbours(smaller, write))
+        repeated = (x.where("repeats").select("row", span.alias("span")) for x in levels)
+        spans = reduce(DataFrame.union, repeated).groupBy("row").agg(F.collect_set("span").alias("spans"))
+        spans = written(spans, "repeated-spans")
+
+    def cut_texts(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return cut_out(text, spans, whole_characters)
+
+    cut = F.arrow_udf(cut_texts, "n_bytes long, n_removed long, n_spans long, kept binary")
     done = numbered.join(spans, "row", "left").select("doc.*", cut(text, "spans").alias("cut"))
     return done.select(*columns, "cut.*")

@@ -129,3 +129,24 @@ def near_duplicate_groups(
     return prints.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """The documents without near-duplicates: of each group only that with the smallest ``doc_id``.
+
+    Returns whole rows of ``docs``, which has ``doc_id``, ``text`` and any other columns. Rows
+    without an id are not compared and stay. Rows that share an id count as one document, which
+    goes only if all its texts are copies; its fully equal rows become one.
+    """
+    groups = near_duplicate_groups(docs.where("doc_id is not null"), words)
+    by_id = groups.groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("rows")
+    )
+    by_id = written(by_id, "copies")
+    kept = docs.join(by_id.where("copy").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    again = by_id.where("not copy and rows > 1").select("doc_id")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, "doc_id", "left_anti").union(
+        kept.join(again, "doc_id", "left_semi").dropDuplicates()
+    ).select(docs.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,36 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files, so a lost executor costs no recomputation, and the shuffle files
     that led here are freed.
     """
+    return _write_and_read(df, fresh_subfolder(df.sparkSession, name))
+
+
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     spark = df.sparkSession
-    folder = fresh_subfolder(spark, name)
     with shuffles_removed_after_use(spark):
         df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a ``written`` whose folders are removed again at the end of the block.
+
+    For tables that nothing reads once the block has computed its results.
+    """
+    folders: list[str] = []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        folders.append(fresh_subfolder(spark, name))
+        return _write_and_read(df, folders[-1])
+
+    try:
+        yield write
+    finally:
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def publish_file(spark: SparkSession, name: str, data: bytes) -> str:
     """Keep ``data`` as a file in the shared folder and have Spark hand it to every executor.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.chunk_table import tokenizer_chunks
 from orderlens.llm.huffman import HuffmanCode, code_lengths
-from orderlens.llm.storage import written
+from orderlens.llm.storage import scratch
 from orderlens.llm.text_batches import binary_array, text_slices, texts_of
 
 BLOCK_IDS = 1 << 20
@@ -105,8 +105,13 @@ def write_token_files(
     """
     spark = docs.sparkSession
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    blocks = written(_token_blocks(rows, tokenizer_path, end_id), "token-blocks")
+    with scratch(spark) as write:
+        _write_coded(write(_token_blocks(rows, tokenizer_path, end_id), "token-blocks"), folder)
 
+
+def _write_coded(blocks: DataFrame, folder: str) -> None:
+    """Code plain token blocks with the code that their own counts give."""
+    spark = blocks.sparkSession
     lengths = code_lengths(_id_counts(blocks), MAX_CODE_BITS)
     code = spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary")
     code.coalesce(1).write.parquet(f"{folder}/code")
