@@ -21,6 +21,18 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 Segment = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
 
 
+class _Numbering(dict):
+    """Gives each new key the next number, and remembers the keys that are new."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        self.new.append(key)
+        return number
+
+
 class ChunkTable:
     """Maps chunks to ids. ``segment`` turns distinct chunks into (all ids, ids per chunk).
 
@@ -32,14 +44,14 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index = _Numbering()
         self.ids = np.empty(0, np.int32)
         self.start = np.empty(0, np.int64)
         self.length = np.empty(0, np.int64)
 
-    def _learn(self, new: list[str]) -> None:
-        ids, length = self.segment(new)
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+    def _learn(self) -> None:
+        ids, length = self.segment(self.index.new)
+        self.index.new = []
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([self.ids, ids])
@@ -50,10 +62,9 @@ class ChunkTable:
             self._clear()
         split = [self.split(t) for t in texts]
         chunks = list(chain.from_iterable(split))
-        new = set(chunks).difference(self.index)
-        if new:
-            self._learn(list(new))
         code = np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))
+        if self.index.new:
+            self._learn()
         length = self.length[code]
         end = np.concatenate([[0], np.cumsum(length)])
         place = np.arange(end[-1]) + np.repeat(self.start[code] - end[:-1], length)
