@@ -88,6 +88,14 @@ def _integer_units(c: Column, scale: int) -> Column:
     return (c.cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
 
 
+def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
+    """A mean from a sum of doubles, rounded half away from zero, exactly if the sum is under 10^15."""
+    total, count = col_of(total), col_of(count)
+    moderate = F.abs(total) < 1e15
+    units = F.when(moderate, total).cast("decimal(38,6)")
+    return F.when(moderate, rounded_ratio(units, count, places, scale=6)).otherwise(F.round(total / count, places))
+
+
 def rounded_ratio(
     num: Column | str,
     den: Column | str,

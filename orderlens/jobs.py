@@ -7,6 +7,8 @@ Each job reads only the tables it needs and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from orderlens.models import preprocessing as prep
 from orderlens.models import split
 from orderlens.operators import quality
 from orderlens.plans import features, reports
-from orderlens.session import fresh_subfolder
+from orderlens.session import fresh_subfolder, shared_folder
 from orderlens.sources import catalog
 from orderlens.sources.catalog import load_order_tables as _load
 from orderlens.sources.schemas import BATCH_TABLES, CART_LINES
@@ -322,10 +324,16 @@ def _trained(spark: SparkSession, tables_dir: str) -> training.SatisfactionRun:
     return run
 
 
+def _model_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the best models for these tables are kept, the same for every job that shares the folder."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/satisfaction-models/{tables}"
+
+
 def train_satisfaction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and compare the four models, save the best and write its reports."""
     run = _trained(spark, tables_dir)
-    run.save_best(fresh_subfolder(spark, "satisfaction-model"))
+    run.save_best(_model_folder(spark, tables_dir))
     run.write_reports(fresh_subfolder(spark, "model-reports"))
     return _finish(run, run.comparison())
 
@@ -337,7 +345,7 @@ def save_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = _trained(spark, tables_dir)
     name = run.best_name()
-    path = run.save_best(fresh_subfolder(spark, "satisfaction-model"))
+    path = run.save_best(_model_folder(spark, tables_dir))
     reloaded = classifiers.score_orders(classifiers.load_model(path), run.split.raw_test).select(
         "order_id", F.col("prediction").alias("reloaded")
     )
@@ -349,10 +357,13 @@ def save_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the test orders with the saved best model, reloaded from storage."""
-    run = _trained(spark, tables_dir)
-    path = run.save_best(fresh_subfolder(spark, "satisfaction-model"))
-    scored = classifiers.score_orders(classifiers.load_model(path), run.split.raw_test)
+    """Score the test orders with the newest saved model; train and save one if there is none."""
+    folder = _model_folder(spark, tables_dir)
+    run = _run(spark, tables_dir)
+    if not classifiers.saved_versions(spark, folder):
+        run.fit_all()
+        run.save_best(folder)
+    scored = classifiers.score_orders(classifiers.load_model(folder), run.split.raw_test)
     return _finish(run, classifiers.probability_table(scored))
 
 
@@ -420,14 +431,14 @@ def stamp_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start()
     )
     runner.await_all([q])
-    return spark.read.parquet(f"{out}/data")
+    return spark.read.schema(stamped.schema).parquet(f"{out}/data")
 
 
 def _snapshot(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
     out = fresh_subfolder(spark, name)
     q = runner.publish_snapshots(result, f"{out}/table", f"{out}/checkpoint", trigger=ONCE)
     runner.await_all([q])
-    return runner.read_latest_snapshot(spark, f"{out}/table")
+    return runner.read_latest_snapshot(spark, f"{out}/table", result.schema)
 
 
 def windowed_order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,9 +455,10 @@ def dedupe_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the topic through the stateful dedup; the change log is read back per order id."""
     decoded = events.decode_order_events(_replay(spark, tables_dir))
     out = fresh_subfolder(spark, "deduped-events")
-    q = runner.publish_changes(events.dedupe_order_events(decoded), f"{out}/changes", f"{out}/checkpoint", ONCE)
+    deduped = events.dedupe_order_events(decoded)
+    q = runner.publish_changes(deduped, f"{out}/changes", f"{out}/checkpoint", ONCE)
     runner.await_all([q])
-    return runner.read_latest_rows(spark, f"{out}/changes", ["order_id"])
+    return runner.read_latest_rows(spark, f"{out}/changes", ["order_id"], deduped.schema)
 
 
 def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,7 +478,9 @@ def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     runner.await_all(queries)
     archived = runner.read_archive(spark, f"{out}/archive").agg(F.count(F.lit(1)).alias("rows"))
-    metrics = runner.read_latest_snapshot(spark, f"{out}/metrics").agg(F.count(F.lit(1)).alias("rows"))
+    published = events.windowed_order_metrics(events.with_processing_time(decode_order_events(spark, tables_dir)))
+    metrics = runner.read_latest_snapshot(spark, f"{out}/metrics", published.schema)
+    metrics = metrics.agg(F.count(F.lit(1)).alias("rows"))
     return archived.select(F.lit("archive").alias("query"), "rows").unionByName(
         metrics.select(F.lit("windowed_metrics").alias("query"), "rows")
     )

@@ -171,13 +171,18 @@ def save_model(model: PipelineModel, folder: str) -> str:
     return path
 
 
+def saved_versions(spark, folder: str) -> list[str]:
+    """Names of the model versions saved under ``folder``, oldest first."""
+    return sorted(n for n in _subfolders(spark, folder) if n.startswith(VERSION_PREFIX))
+
+
 def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline from its version folder, or the newest version under a folder."""
     spark = SparkSession.active()
     names = _subfolders(spark, path)
     if "metadata" in names or not names:
         return PipelineModel.load(path)
-    versions = sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    versions = saved_versions(spark, path)
     if not versions:
         return PipelineModel.load(path)
     return PipelineModel.load(f"{path.rstrip('/')}/{versions[-1]}")

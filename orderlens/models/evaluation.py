@@ -13,7 +13,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import rounded_ratio
+from orderlens.functions.columns import rounded_mean
 from orderlens.plans.reports import speed_band
 
 AUC_BUCKETS = 1024
@@ -75,6 +75,8 @@ def roc_auc(pred: DataFrame, score: str, label: str = "label", buckets: int = AU
         F.count_if(F.col(label) == 1.0).alias("pos"),
         F.count_if(F.col(label) == 0.0).alias("neg"),
     )
+    if per_score.isEmpty():
+        return pred.sparkSession.createDataFrame([(None,)], "roc_auc double")
     discretizer = QuantileDiscretizer(
         numBuckets=buckets, inputCol="s", outputCol="bucket", relativeError=0.001, handleInvalid="keep"
     )
@@ -147,7 +149,7 @@ def sample_predictions(pred: DataFrame, n: int = 200) -> DataFrame:
 
 
 def _mean(c: str, places: int = 2):
-    return rounded_ratio(F.sum(F.col(c).cast("decimal(38,6)")), F.count(c), places=places, scale=6)
+    return rounded_mean(F.sum(c), F.count(c), places)
 
 
 def diagnose_by_prediction(pred: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-RELATIVE_ERROR = 0.001
+RELATIVE_ERROR = 0.0001
 
 
 def imputed_name(c: str) -> str:

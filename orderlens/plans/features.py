@@ -116,8 +116,9 @@ def item_features(enriched: DataFrame) -> DataFrame:
     """One row per order of enriched items: counts, money totals and means, product means."""
     g = enriched.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.count_distinct("product_id").alias("distinct_product_count"),
-        F.count_distinct("seller_id").alias("distinct_seller_count"),
+        # an order has few items, so small sets are cheaper than a second grouping per distinct count
+        F.size(F.collect_set("product_id")).cast("long").alias("distinct_product_count"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("distinct_seller_count"),
         money_total("price").alias("price_total"),
         _mean_money("price").alias("price_avg"),
         money_total("freight_value").alias("freight_value_total"),

@@ -18,6 +18,7 @@ from orderlens.functions.columns import (
     money,
     money_sum,
     parse_score,
+    rounded_mean,
     rounded_ratio,
     utc_month,
     utc_wallclock,
@@ -83,7 +84,7 @@ def review_scores_per_order(t: Tables) -> DataFrame:
         review_score_rows(t)
         .groupBy("order_id")
         .agg(
-            F.sum(F.col("score").cast("decimal(38,6)")).alias("score_sum"),
+            F.sum("score").alias("score_sum"),
             F.count("score").alias("score_n"),
             F.count(F.lit(1)).alias("review_rows"),
         )
@@ -264,9 +265,7 @@ def high_revenue_low_rating_sellers(
         F.count_distinct("order_id").alias("order_count"),
         F.round(F.sum("order_rev"), 2).alias("rev"),
         F.count_distinct("review_id").alias("review_count"),
-        rounded_ratio(
-            F.sum(F.col("score").cast("decimal(38,6)")), F.count("score"), places=2, scale=6
-        ).alias("avg_review"),
+        rounded_mean(F.sum("score"), F.count("score")).alias("avg_review"),
     )
     kept = above_mean(sellers, "rev").where(
         (F.col("avg_review") < max_avg_review) & (F.col("review_count") >= min_reviews)
@@ -316,7 +315,7 @@ def seller_scorecard(t: Tables) -> DataFrame:
         "delivered_orders",
         "late_orders",
         rounded_ratio("late_orders", "delivered_orders", places=2, times=100).alias("late_rate"),
-        rounded_ratio("score_sum", "score_n", places=2, scale=6).alias("avg_review"),
+        rounded_mean("score_sum", "score_n").alias("avg_review"),
     )
 
 
@@ -392,7 +391,7 @@ def review_by_delivery_speed(t: Tables, fast: int = 5, normal: int = 10) -> Data
     order = F.when(F.col("delivery_group") == "Fast", 1).when(F.col("delivery_group") == "Normal", 2).otherwise(3)
     return g.select(
         "delivery_group",
-        rounded_ratio("s", "n", places=2, scale=6).alias("avg_review"),
+        rounded_mean("s", "n").alias("avg_review"),
         "total_orders",
     ).orderBy(order)
 
@@ -423,7 +422,7 @@ def state_delivery_review_summary(t: Tables) -> DataFrame:
         "delivered_orders",
         rounded_ratio("days_sum", "days_n", places=2).alias("avg_delivery_days"),
         rounded_ratio("late_n", "delivered_orders", places=2, times=100).alias("late_rate"),
-        rounded_ratio("s", "n", places=2, scale=6).alias("avg_review"),
+        rounded_mean("s", "n").alias("avg_review"),
     )
 
 

@@ -43,8 +43,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir`` for checkpoints and written tables.
 
-    When the session names none (a local run or a test) a fresh private folder is created and set
-    as the checkpoint folder. On a cluster the setting must name a shared file system path.
+    A local session that names none gets a fresh private folder. On a cluster that is an error,
+    since each executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def shared_folder(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="orderlens-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -52,11 +52,6 @@ def bind_schema(df: DataFrame, schema: T.StructType, source: str = "input") -> D
     return df.select(cols)
 
 
-# Parquet paths already checked in this process whose stored columns carry exactly the declared
-# types; later reads pass the declared schema and skip Spark's schema-inference job.
-_VERIFIED_PARQUET: dict[tuple[str, str], bool] = {}
-
-
 def read_table(
     spark: SparkSession,
     path: str,
@@ -64,23 +59,13 @@ def read_table(
     fmt: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Read one table file or folder and bind it to ``schema`` by column name.
-
-    The first read of a Parquet path checks its stored columns (missing ones raise); once the
-    stored types are known to match, the declared schema is handed to the reader directly.
-    """
-    key = (path, schema.json())
-    if fmt == "parquet" and _VERIFIED_PARQUET.get(key):
-        return spark.read.schema(schema).options(**options).parquet(path)
+    """Read one table file or folder and bind it to ``schema`` by column name; missing columns raise."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         # Every column is read as text first, then converted by name.
         options = {"header": "true", "inferSchema": "false", **options}
     df = reader.options(**options).load(path)
-    bound = bind_schema(df, schema, source=path)
-    if fmt == "parquet":
-        _VERIFIED_PARQUET[key] = all(df.schema[f.name].dataType == f.dataType for f in schema.fields)
-    return bound
+    return bind_schema(df, schema, source=path)
 
 
 def read_csv_table(
@@ -119,7 +104,9 @@ def load_order_tables(
     tables: dict[str, DataFrame] = {}
     for name in wanted:
         path = _join(base_path, name + suffix)
-        df = read_table(spark, path, BATCH_TABLES[name], fmt=fmt)
+        # review texts hold line breaks and doubled quotes
+        options = {"multiLine": "true", "escape": '"'} if fmt == "csv" else {}
+        df = read_table(spark, path, BATCH_TABLES[name], fmt=fmt, **options)
         if register:
             df.createOrReplaceTempView(name)
         tables[name] = df

@@ -6,17 +6,26 @@ over views named after the batch tables. Tests run it next to the Spark job and
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+INCLUDE = re.compile(r"^-- include (\w+)\n", re.MULTILINE)
+
 SQL_PACKAGES = ("orderlens.plans", "orderlens.operators", "orderlens.models", "orderlens.streaming")
 
 
+def with_includes(sql: str) -> str:
+    """Put the shared statement parts in that ``-- include <name>`` lines ask for."""
+    shared = resources.files("orderlens.plans") / "sql" / "shared"
+    return INCLUDE.sub(lambda m: (shared / f"{m[1]}.sql").read_text(encoding="utf-8"), sql)
+
+
 def expected_sql(name: str) -> str | None:
     """The SQL text for query ``name``, or None when no package holds one."""
     for pkg in SQL_PACKAGES:
         f = resources.files(pkg) / "sql" / f"{name}.sql"
         if f.is_file():
-            return f.read_text(encoding="utf-8")
+            return with_includes(f.read_text(encoding="utf-8"))
     return None
 
 
@@ -29,5 +38,5 @@ def all_expected_sql() -> dict[str, str]:
             continue
         for f in sorted(folder.iterdir(), key=lambda p: p.name):
             if f.name.endswith(".sql"):
-                out[f.name[: -len(".sql")]] = f.read_text(encoding="utf-8")
+                out[f.name[: -len(".sql")]] = with_includes(f.read_text(encoding="utf-8"))
     return out

@@ -46,4 +46,4 @@ def test_delivery_quantiles_are_observed_values_near_the_rank(spark, sf001):
         for q, key in [(0.5, "p50_days"), (0.9, "p90_days")]:
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == row[key]]
-            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n

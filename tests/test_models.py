@@ -66,7 +66,7 @@ def test_medians_are_within_rank_tolerance(feats):
         target = math.ceil(n / 2)
         ranks = [i + 1 for i, v in enumerate(values) if v == medians[c]]
         assert ranks, c
-        assert min(abs(r - target) for r in ranks) <= 0.001 * n + 1, c
+        assert min(abs(r - target) for r in ranks) <= 0.001 * n, c
 
 
 def test_assembled_and_scaled_vectors(run, spark, sf001):
