@@ -39,7 +39,7 @@ class ChunkTable:
     The table starts anew before a batch once it holds ``max_chunks``, which bounds its memory.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], segment: Segment, max_chunks: int = 1 << 20):
+    def __init__(self, split: Callable[[str], list[str]], segment: Segment, max_chunks: int = 550_000):
         self.split, self.segment, self.max_chunks = split, segment, max_chunks
         self._clear()
 
