@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 
@@ -36,18 +36,34 @@ class _Numbering(dict):
 class ChunkTable:
     """Maps chunks to ids. ``segment`` turns distinct chunks into (all ids, ids per chunk).
 
-    The table starts anew before a batch once it holds ``max_chunks``, which bounds its memory.
+    Once the table holds ``max_chunks``, it keeps the more used half of them before the next batch,
+    which bounds its memory. Earlier uses then count half.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], segment: Segment, max_chunks: int = 550_000):
+    def __init__(self, split: Callable[[str], list[str]], segment: Segment, max_chunks: int = 450_000):
         self.split, self.segment, self.max_chunks = split, segment, max_chunks
-        self._clear()
-
-    def _clear(self) -> None:
         self.index = _Numbering()
         self.ids = np.empty(0, np.int32)
         self.start = np.empty(0, np.int64)
         self.length = np.empty(0, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def _ids_of(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the chunks with these numbers one after the other, and where each chunk's end."""
+        length = self.length[code]
+        end = np.cumsum(length)
+        place = np.arange(length.sum()) + np.repeat(self.start[code] - end + length, length)
+        return self.ids[place], end
+
+    def _forget_rare(self) -> None:
+        keep = np.zeros(len(self.index), bool)
+        keep[np.argsort(-self.uses, kind="stable")[: len(keep) // 2]] = True
+        kept = list(compress(self.index, keep))
+        self.index.clear()
+        self.index.update(zip(kept, range(len(kept))))
+        self.ids, end = self._ids_of(np.flatnonzero(keep))
+        self.length, self.uses = self.length[keep], self.uses[keep] // 2
+        self.start = end - self.length
 
     def _learn(self) -> None:
         ids, length = self.segment(self.index.new)
@@ -59,17 +75,18 @@ class ChunkTable:
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
         if len(self.index) >= self.max_chunks:
-            self._clear()
+            self._forget_rare()
         split = [self.split(t) for t in texts]
         chunks = list(chain.from_iterable(split))
         code = np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))
         if self.index.new:
             self._learn()
-        length = self.length[code]
-        end = np.concatenate([[0], np.cumsum(length)])
-        place = np.arange(end[-1]) + np.repeat(self.start[code] - end[:-1], length)
+        uses = np.bincount(code, minlength=len(self.index))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        ids, end = self._ids_of(code)
         bound = np.cumsum([0, *map(len, split)])
-        return self.ids[place], np.diff(end[bound])
+        return ids, np.diff(np.concatenate([[0], end])[bound])
 
 
 def _segment_joined(tokenizer, special: str) -> Segment:

@@ -23,7 +23,7 @@ from orderlens.llm.huffman import HuffmanCode, code_lengths
 from orderlens.llm.storage import scratch
 from orderlens.llm.text_batches import binary_array, text_slices, texts_of
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 MAX_CODE_BITS = 20
 
 _BLOCK = "start long, n_ids long, doc_ids array<long>, doc_lengths array<long>"

@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from orderlens.llm.chunk_table import ChunkTable
 from orderlens.llm.grouping_genetics import best_fit, evolve
 from orderlens.llm.huffman import HuffmanCode, code_lengths
 from orderlens.llm.sentencepiece_codec import encode_and_decode
@@ -36,6 +37,22 @@ def test_sentencepiece_equals_the_library(spark):
     assert encode_and_decode(documents(spark, []), path).count() == 0
 
 
+def test_full_chunk_table_keeps_used_chunks_and_gives_right_ids():
+    asked = []
+
+    def segment(chunks):
+        asked.extend(chunks)
+        codes = [[ord(c) for c in chunk] for chunk in chunks]
+        return np.array(sum(codes, []), np.int32), np.array([len(c) for c in codes])
+
+    table = ChunkTable(str.split, segment, max_chunks=4)
+    for texts in (["often often a", "", "b c"], ["d often"], ["a b c d e f"], ["often often", "g"], [""]):
+        ids, lengths = table.encode(texts)
+        assert "".join(map(chr, ids)) == "".join(texts).replace(" ", "")
+        assert lengths.tolist() == [len(t.replace(" ", "")) for t in texts]
+    assert asked.count("often") == 1 and asked.count("c") == 2
+
+
 def test_token_files_round_trip(spark):
     texts = odd_texts()
     for some in (texts, []):
