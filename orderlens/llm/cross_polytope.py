@@ -21,6 +21,7 @@ from orderlens.llm.vectors import (
 )
 
 BUCKET_ROWS = 8192  # rows of one bucket that one task compares with its queries
+LONG = 1.5  # rows longer than this many median lengths meet every query
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -103,12 +104,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` found rows of largest inner product for each query, the query itself left out.
 
-    Every row is indexed in ``tables`` hash tables under the signed axis nearest to it; a query
-    looks at its ``probes`` nearest axes in each. Where rows differ in length, all get one
-    dimension more, which holds what a row lacks of the longest row's length: the nearest direction
-    is then that of the largest inner product. Candidates are ranked by the exact inner product of
-    the original vectors. A bucket of many rows is spread over several tasks, and each returns the
-    ``k`` best per query. Queries whose buckets hold fewer than ``k`` rows meet every row.
+    Rows are indexed in ``tables`` hash tables under the signed axis nearest to their direction; a
+    query looks at its ``probes`` nearest axes in each. A row much longer than most can have a large
+    inner product with queries of quite another direction, so such rows are not hashed but meet
+    every query. Candidates are ranked by the exact inner product of the original vectors. A bucket
+    of many rows is spread over several tasks, and each returns the ``k`` best per query. Queries
+    whose buckets hold fewer than ``k`` rows meet every row.
 
     ``is_query`` is a condition on ``vec_id``. Returns ``query_id, rank`` (from 1), ``vec_id,
     score``; equal scores go to the smaller ``vec_id``. Rows without an id, or whose vector is
@@ -117,7 +118,8 @@ def nearest_neighbours(
     square = F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)
     rows = usable_vectors(table, id_col, vector_col).withColumn("norm", F.sqrt(square))
     rows = rows.where(F.col("norm") > 0)
-    shortest, longest, width = rows.select(F.min("norm"), F.max("norm"), F.max(F.size("vec"))).first()
+    median = F.percentile_approx("norm", 0.5)
+    median, longest, width = rows.select(median, F.max("norm"), F.max(F.size("vec"))).first()
     if longest is None:
         return best_per_query(
             table.sparkSession.createDataFrame([], "query_id long, vec_id long, score double"), k
@@ -126,16 +128,10 @@ def nearest_neighbours(
         F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.get("vec", i), F.lit(0.0))
     )
     rows = rows.withColumn("vec", F.when(F.size("vec") == width, F.col("vec")).otherwise(even))
-    direction = F.transform("vec", lambda x: x / F.lit(longest))
-    query_direction = direction
-    if longest - shortest > 1e-6 * longest:
-        lack = F.sqrt(F.greatest(F.lit(0.0), 1 - F.pow(F.col("norm") / longest, 2)))
-        direction = F.concat(direction, F.array(lack))
-        query_direction = F.concat(query_direction, F.array(F.lit(0.0)))
-
-    indexed = _hashed(rows.select("vec_id", "vec", direction.alias("unit")), tables, 1, seed)
-    probing = rows.where(is_query).select("vec_id", "vec", query_direction.alias("unit"))
-    probing = _hashed(probing, tables, probes, seed)
+    is_long = F.col("norm") > LONG * median
+    unit = F.transform("vec", lambda x: x / F.col("norm")).alias("unit")
+    indexed = _hashed(rows.where(~is_long).select("vec_id", "vec", unit), tables, 1, seed)
+    probing = _hashed(rows.where(is_query).select("vec_id", "vec", unit), tables, probes, seed)
 
     # one row per bucket: at most tables x signed axes
     sizes = {r.bucket: r["count"] for r in indexed.groupBy("bucket").count().collect()}
@@ -159,7 +155,11 @@ def nearest_neighbours(
     best = written(best_per_query(pairs, k), "neighbours")
 
     served = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    lacking = rows.where(is_query).join(served, "vec_id", "left_anti").select("vec_id", "vec")
+    queries = rows.where(is_query).select("vec_id", "vec")
+    if longest > LONG * median:
+        long = best_by_blocks(queries, rows.where(is_long).select("vec_id", "vec"), k)
+        best = best_per_query(best.drop("rank").union(long), k)
+    lacking = queries.join(served, "vec_id", "left_anti")
     if lacking.isEmpty():
         return best
     exact = best_per_query(best_by_blocks(lacking, rows.select("vec_id", "vec"), k), k)

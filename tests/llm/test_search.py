@@ -71,6 +71,22 @@ def test_hashing_finds_most_neighbours(spark):
     assert nearest_neighbours(spark.createDataFrame([], VECTORS), F.col("vec_id") == 0).count() == 0
 
 
+def test_hashing_finds_neighbours_of_unequal_length(spark):
+    rng = np.random.default_rng(5)
+    unit = rng.normal(size=(3000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    one_long, some_long = np.ones(len(unit)), np.ones(len(unit))
+    one_long[7] = some_long[::100] = 5
+    for lengths in (one_long, some_long, rng.lognormal(0, 0.5, len(unit))):
+        rows = [(i, v.tolist(), 1, None) for i, v in enumerate((unit * lengths[:, None]).astype(np.float32))]
+        found = by_query(nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 10 == 0))
+        exact = brute_force(rows, lambda v, q: v @ q, 20)
+        assert found.keys() == exact.keys()
+        assert all(len(found[q]) == 20 for q in found)
+        hits = [len({i for i, _ in found[q]} & {i for i, _ in exact[q]}) for q in exact]
+        assert np.mean(hits) >= 18
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("com/", "allow"), ("a.com/x/", "block"), ("b.a.com/x/", "allow"), ("a.com/x/", "allow"), (None, "block")]
     urls = {
