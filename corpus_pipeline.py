@@ -1,7 +1,8 @@
 """A training corpus from raw documents: filter, deduplicate, and pack into token sequences.
 
 Each stage takes the documents that the stage before it left and returns those it leaves, with the
-same columns; the last one returns where each piece of text lies in the training sequences.
+same columns; the last one returns the token ids of each piece of text and where they lie in the
+training sequences.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import importance_resampling, repeated_passages, sequence_packing, simhash_groups, toxicity
+from orderlens.llm.storage import written
 from orderlens.session import fresh_subfolder
 
 TOXIC_SCORE = 0.3
@@ -47,10 +49,14 @@ def passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's token ids in sequences of fixed length."""
+    """Every document's token ids, in pieces that each have a place in a sequence of fixed length."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = sequence_packing.cut_documents(docs, tokenizer, SEQUENCE_IDS).drop("ids")
-    return sequence_packing.pack_sequences(pieces, SEQUENCE_IDS)
+    cut = sequence_packing.cut_documents(docs, tokenizer, SEQUENCE_IDS)
+    # repeated documents give equal pieces, so each gets a number of its own
+    pieces = written(cut.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    # only the places go through the packing; the ids join them at the end
+    places = sequence_packing.pack_sequences(pieces.drop("ids"), SEQUENCE_IDS)
+    return places.join(pieces.select("row", "ids"), "row").drop("row")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

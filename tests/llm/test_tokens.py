@@ -1,11 +1,13 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.llm.chunk_table import ChunkTable
 from orderlens.llm.grouping_genetics import best_fit, evolve
 from orderlens.llm.huffman import HuffmanCode, code_lengths
@@ -103,6 +105,26 @@ def test_packing_places_every_piece_once(spark):
     assert pack_sequences(pieces.limit(0), 512).count() == 0
 
 
+def test_pipeline_sequences_hold_the_token_ids(spark):
+    texts = odd_texts()
+    # repeated rows, and other texts under the same ids
+    parts = [texts, texts[:5], texts[10:15]]
+    docs = documents(spark, parts[0]).union(documents(spark, parts[1])).union(documents(spark, parts[2]))
+    placed = corpus_pipeline.sequences(spark, docs, "").collect()
+    expected = Counter(
+        (i, at, ids[at : at + 2048].tobytes())
+        for part in parts
+        for i, ids in enumerate(expected_ids("word_bpe_49k.json", part))
+        for at in range(0, len(ids), 2048)
+    )
+    assert Counter((r.doc_id, r.start, bytes(r.ids)) for r in placed) == expected
+    filled = Counter()
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id] and len(r.ids) == 4 * r.length
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= 2048
+
+
 def test_islands_improve_on_best_fit():
     # best fit decreasing needs a bin more than the best packing of these lengths
     lengths = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 10, 10] * 3)
