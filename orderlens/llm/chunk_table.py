@@ -7,13 +7,16 @@ chunk once, keeps its ids in a table, and writes a text's ids by looking its chu
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain, compress
 
 import numpy as np
+import regex
 
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
@@ -89,43 +92,68 @@ class ChunkTable:
         return ids, np.diff(np.concatenate([[0], end])[bound])
 
 
-def _segment_joined(tokenizer, special: str) -> Segment:
-    """Segment many chunks in one call, told apart by a special token that stands between them."""
-    mark = tokenizer.token_to_id(special)
+# How byte-level BPE with its built-in pattern cuts text before it merges.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    def segment(chunks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts: list[np.ndarray] = []
-        lengths: list[np.ndarray] = []
-        for lo in range(0, len(chunks), 64):
-            group = chunks[lo : lo + 64]
-            joined = special.join(group)
-            if joined.count(special) == len(group) - 1:
-                (coded,) = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
-                ids = np.array(coded.ids, np.int32)
-                at = np.flatnonzero(ids == mark)
-                lengths.append(np.diff(np.concatenate([[-1], at, [len(ids)]])) - 1)
-                parts.append(np.delete(ids, at))
-            else:  # the special token's own text occurs in a chunk
-                each = [tokenizer.encode(c, add_special_tokens=False).ids for c in group]
-                lengths.append(np.array([len(x) for x in each], np.int64))
-                parts.append(np.array(list(chain.from_iterable(each)), np.int32))
-        return np.concatenate(parts), np.concatenate(lengths)
 
-    return segment
+def _byte_symbols() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
+
+
+BYTE_SYMBOLS = _byte_symbols()
+
+
+def _known_split(path: str) -> tuple[str, bool] | None:
+    """The pattern of a tokenizer file's pieces and whether it lower-cases them, where it has a plain form."""
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    normalizer, pre = parts["normalizer"], parts["pre_tokenizer"] or {}
+    steps = [n["type"] for n in (normalizer or {}).get("normalizers", [])]
+    if normalizer is None and pre.get("use_regex") and not pre["add_prefix_space"]:
+        return BYTE_LEVEL_SPLIT, False
+    if steps == ["NFC", "Replace", "Lowercase"] and pre.get("type") == "Sequence":
+        split, *rest = pre["pretokenizers"]
+        if split.get("behavior") == "Removed" and split["invert"] and [r.get("use_regex") for r in rest] == [False]:
+            return split["pattern"]["Regex"], True
+    return None
 
 
 @lru_cache(maxsize=2)
-def tokenizer_chunks(path: str, special: str = "<|endoftext|>") -> ChunkTable:
+def tokenizer_chunks(path: str, special_tokens: bool = True) -> ChunkTable:
     """Chunk table of a ``tokenizers`` JSON file; a Python worker keeps it from task to task.
 
     Gives the ids of ``encode(text, add_special_tokens=False)`` for tokenizers that split text at
-    white space: a chunk is a word with all white space before it.
+    white space: a chunk is a word with all white space before it. Chunks of Latin text are cut into
+    the tokenizer's own pieces, and a second table segments each distinct piece once; others go
+    through the whole tokenizer. Without ``special_tokens``, their strings in a text are plain text.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    if tokenizer.token_to_id(special) is None:
-        raise ValueError(f"{path} has no token {special}")
+    tokenizer.encode_special_tokens = not special_tokens
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
+    known = _known_split(path)
+    find, lower = (regex.compile(known[0]).findall, known[1]) if known else (None, False)
+    # Anything but Latin letters, digits, signs and white space, none of which combine with others
+    odd = re.compile("|".join(["[^\\x00-\u024f]", *map(re.escape, special)])).search if known else bool
+
+    def pieces(chunk: str) -> list[str]:
+        return [chunk] if odd(chunk) else find(chunk.lower() if lower else chunk)
+
+    def segment(parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = array("i"), array("q", [0])
+        tokenize, encode = tokenizer.model.tokenize, tokenizer.encode
+        for part in parts:
+            if odd(part):
+                ids.extend(encode(part, add_special_tokens=False).ids)
+            else:
+                ids.extend([t.id for t in tokenize(part.encode().decode("latin-1").translate(BYTE_SYMBOLS))])
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.diff(ends)
+
     chunk = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-    return ChunkTable(chunk.findall, _segment_joined(tokenizer, special))
+    return ChunkTable(chunk.findall, ChunkTable(pieces, segment).encode)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from orderlens.llm import (
     cross_polytope,
     importance_resampling,
+    minhash_groups,
+    ranked_search,
     repeated_passages,
     sentencepiece_codec,
     sequence_packing,
     simhash_groups,
+    token_alignment,
     token_files,
     top_k_search,
     toxicity,
@@ -117,3 +120,19 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens cover every document, and how usual its pairs of tokens are."""
+    docs = _table(spark, tables_dir, "documents")
+    return token_alignment.align_tokenizers(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by sets of word shingles that are at least 85 % alike."""
+    return minhash_groups.alike_groups(_table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item's words best."""
+    return ranked_search.rank_documents(*(_table(spark, tables_dir, t) for t in ("documents", "benchmark")))

@@ -17,7 +17,7 @@ MARK = "▁"  # SentencePiece's white space marker
 
 
 @lru_cache(maxsize=2)
-def _load(model_path: str):
+def load_codec(model_path: str):
     """The model's processor and its chunk table, kept by a Python worker from task to task."""
     import sentencepiece
 
@@ -41,7 +41,7 @@ def _load(model_path: str):
 
 def encode_texts(model_path: str, texts: Sequence[str]) -> list[list[int]]:
     """Ids of each text, as the library's ``encode`` gives them."""
-    ids, length = _load(model_path)[1].encode(texts)
+    ids, length = load_codec(model_path)[1].encode(texts)
     return [x.tolist() for x in np.split(ids, np.cumsum(length)[:-1])] if len(texts) else []
 
 
@@ -60,7 +60,7 @@ def encode_and_decode(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, table = _load(model_path)
+        model, table = load_codec(model_path)
         for part in text_slices(batches, "text"):
             ids, length = table.encode(texts_of(part, "text"))
             decoded = [model.decode(x.tolist()) for x in np.split(ids, np.cumsum(length)[:-1])]

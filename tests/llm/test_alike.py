@@ -70,7 +70,6 @@ def test_bands_agree_as_often_as_sets_are_alike():
         same = 0
         for _ in range(200):
             pool = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
-            x, y = pool[: int(size * 0.9)], pool[int(size * 0.1) :]
             rng.shuffle(pool)
             x, y = np.sort(pool[: int(size * 0.9)]), np.sort(pool[int(size * 0.1) :])
             same += (band_keys(x, 100, 1) == band_keys(y, 100, 1)).mean()
