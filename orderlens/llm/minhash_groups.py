@@ -20,9 +20,9 @@ from orderlens.llm.text_batches import text_slices
 SHINGLE_WORDS = 3
 PERCENT = 85
 # (bands, minima in each). Two sets that are 85 % alike share no band once in two million times;
-# differences that are 40 % alike, once in 260 times.
+# differences that are 60 % alike, once in 2,500 times.
 SET_BANDS = 25, 5
-DIFFERENCE_BANDS = 32, 2
+DIFFERENCE_BANDS = 32, 3
 FEW = 8  # sets in one bucket up to which each is compared with each
 
 
@@ -96,10 +96,10 @@ def _candidates(members: DataFrame) -> DataFrame:
     with others, which tends to be the text that the others were made from.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("open").alias("any_open"))
-    rows = written(members.join(sizes.where("size > 1 and any_open"), "bucket").select("bucket", "node", "size"), "buckets")
+    rows = written(members.join(sizes.where("size > 1 and any_open"), "bucket").drop("any_open"), "buckets")
     few = rows.where(F.col("size") <= FEW)
-    pairs = few.select("bucket", F.col("node").alias("a")).join(few.select("bucket", F.col("node").alias("b")), "bucket")
-    pairs = pairs.where("a < b").select("a", "b", F.lit(False).alias("star"))
+    one, other = (few.select("bucket", F.col("node").alias(n), F.col("open").alias(f"open_{n}")) for n in "ab")
+    pairs = one.join(other, "bucket").where("a < b and (open_a or open_b)").select("a", "b", F.lit(False).alias("star"))
 
     crowd = rows.where(F.col("size") > FEW)
     shared = crowd.groupBy("node").agg(F.sum("size").alias("shared"))
