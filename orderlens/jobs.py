@@ -16,12 +16,13 @@ from orderlens.models import classifiers, evaluation, training
 from orderlens.models import preprocessing as prep
 from orderlens.models import split
 from orderlens.operators import quality
-from orderlens.plans import features, reports
+from orderlens.plans import features, insights, reports
 from orderlens.session import fresh_subfolder, shared_folder
 from orderlens.sources import catalog
 from orderlens.sources.catalog import load_order_tables as _load
+from orderlens.sources.reports import read_report, write_report
 from orderlens.sources.schemas import BATCH_TABLES, CART_LINES
-from orderlens.streaming import checkout, events, runner
+from orderlens.streaming import checkout, daily_sales, events, runner
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str):
@@ -239,6 +240,31 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.label_distribution(_features(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- buying behaviour and reconciliation
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.customer_cohort_retention(_tables(spark, tables_dir, "customers", "order_headers"))
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "order_items", "products", "category_translation")
+    return insights.categories_bought_together(t)
+
+
+def shipping_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "order_items", "order_headers", "customers", "sellers", "geolocation")
+    return insights.shipping_lanes(t)
+
+
+def reconcile_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.reconcile_order_payments(_tables(spark, tables_dir, "order_headers", "order_items", "order_payments"))
+
+
+def review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.review_words(_tables(spark, tables_dir, "order_reviews"))
+
+
 # ---------------------------------------------------------------- model preparation
 
 
@@ -367,6 +393,34 @@ def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _finish(run, classifiers.probability_table(scored))
 
 
+def score_unreviewed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict satisfaction for unreviewed orders with the newest saved model; train one only if there is none."""
+    folder = _model_folder(spark, tables_dir)
+    if not classifiers.saved_versions(spark, folder):
+        run = _trained(spark, tables_dir)
+        run.save_best(folder)
+        run.release()
+    orders = features.unreviewed_order_features(_tables(spark, tables_dir, *FEATURE_TABLES))
+    return classifiers.satisfaction_chances(classifiers.load_model(folder), orders)
+
+
+def predictions_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of the four models predicts for every test order."""
+    run = _trained(spark, tables_dir)
+    return _finish(run, evaluation.predictions_by_model(run.scored))
+
+
+def model_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the models, save the best, write their comparison as CSV and read it back, best model first."""
+    run = _trained(spark, tables_dir)
+    run.save_best(_model_folder(spark, tables_dir))
+    comparison = run.comparison()
+    path = write_report(comparison, fresh_subfolder(spark, "model-comparison"))
+    schema = comparison.schema
+    run.release()
+    return evaluation.best_first(read_report(spark, path, schema))
+
+
 def write_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the comparison and the best model's five report tables; list what was written."""
     run = _trained(spark, tables_dir)
@@ -461,6 +515,12 @@ def dedupe_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner.read_latest_rows(spark, f"{out}/changes", ["order_id"], deduped.schema)
 
 
+def unified_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the live topic and add its orders to the history's daily sales."""
+    live = daily_sales.collect_live_orders(_replay(spark, tables_dir), fresh_subfolder(spark, "live-orders"))
+    return daily_sales.unified_daily_sales(_tables(spark, tables_dir, "order_headers", "order_payments"), live)
+
+
 def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the archive and metrics queries together on one replayed source.
 

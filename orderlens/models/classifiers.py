@@ -147,6 +147,12 @@ def probability_table(scored: DataFrame) -> DataFrame:
     )
 
 
+def satisfaction_chances(model: PipelineModel, orders: DataFrame) -> DataFrame:
+    """order_id, prediction, probability_1 of orders that may have no label."""
+    chance = vector_to_array("probability")[1].alias("probability_1")
+    return score_orders(model, orders).select("order_id", "prediction", chance)
+
+
 VERSION_PREFIX = "model-"
 
 

@@ -8,6 +8,7 @@ one pass; row weights are not used.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
@@ -122,7 +123,11 @@ def compare_models(predictions: Mapping[str, DataFrame], score: str = "probabili
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out.orderBy(F.desc("f1_score"), F.desc("roc_auc"), F.asc("model"))
+    return best_first(out)
+
+
+def best_first(comparison: DataFrame) -> DataFrame:
+    return comparison.orderBy(F.desc("f1_score"), F.desc("roc_auc"), F.asc("model"))
 
 
 SAMPLE_COLUMNS = [
@@ -143,6 +148,15 @@ SAMPLE_COLUMNS = [
 ]
 
 
+PREVIEW_COLUMNS = [c for c in SAMPLE_COLUMNS if c not in ("price_total", "freight_value_total", "seller_state")]
+
+
+def predictions_by_model(scored: dict[str, DataFrame]) -> DataFrame:
+    """Every model's prediction for every scored row, under the model's name, with figures that explain it."""
+    parts = [rows.select(F.lit(name).alias("model"), *PREVIEW_COLUMNS) for name, rows in scored.items()]
+    return reduce(DataFrame.union, parts)
+
+
 def sample_predictions(pred: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` scored rows with the smallest order ids, with the columns that explain them."""
     return pred.select(*SAMPLE_COLUMNS).orderBy("order_id").limit(n)

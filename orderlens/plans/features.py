@@ -7,6 +7,8 @@ the joins instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,12 +187,11 @@ def calendar_features(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", *[c.alias(n) for n, c in calendar_columns().items()])
 
 
-def build_order_features(t: Tables, satisfied_at: float = SATISFIED_AT) -> DataFrame:
-    """One row per reviewed order: label, 27 numeric and 5 categorical features.
+def _with_features(t: Tables, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The 27 numeric and 5 categorical features of those orders that ``choose`` keeps.
 
     Orders without payments or items keep their row with NULL features; orders without a
-    customer keep theirs with a NULL state. Delivery outcomes are features, so the model
-    explains satisfaction after delivery rather than predicting it at purchase time.
+    customer keep theirs with a NULL state. ``choose`` joins on order_id and may add columns.
     """
     orders = t["order_headers"]
     base = orders.select(
@@ -200,13 +201,11 @@ def build_order_features(t: Tables, satisfied_at: float = SATISFIED_AT) -> DataF
         *[c.alias(n) for n, c in delivery_columns().items()],
         *[c.alias(n) for n, c in calendar_columns().items()],
     )
-    scores = order_review_scores(t["order_reviews"])
     customers = t["customers"].select("customer_id", "customer_state")
     # The customer join comes first; the three joins on order_id then share one partitioning,
     # since each roll-up is already hash-partitioned on order_id by its own aggregation.
     joined = (
-        base.join(customers, "customer_id", "left")
-        .join(scores, "order_id")
+        choose(base.join(customers, "customer_id", "left"))
         .join(payment_features(t["order_payments"]), "order_id", "left")
         .join(item_features(enrich_items(t)), "order_id", "left")
     )
@@ -216,10 +215,20 @@ def build_order_features(t: Tables, satisfied_at: float = SATISFIED_AT) -> DataF
         & (F.col("customer_state") == F.col("seller_state")),
         1.0,
     ).otherwise(0.0)
+    joined = joined.withColumn("same_customer_seller_state", same_state)
+    return fill_unknown(joined, CATEGORICAL_FEATURES, UNKNOWN)
+
+
+def build_order_features(t: Tables, satisfied_at: float = SATISFIED_AT) -> DataFrame:
+    """One row per reviewed order: label, 27 numeric and 5 categorical features.
+
+    Delivery outcomes are features, so the model explains satisfaction after delivery rather than
+    predicting it at purchase time.
+    """
+    scores = order_review_scores(t["order_reviews"])
+    rows = _with_features(t, lambda orders: orders.join(scores, "order_id"))
     label = F.when(F.col("review_score") >= satisfied_at, 1.0).otherwise(0.0)
-    joined = joined.withColumns({"same_customer_seller_state": same_state, "label": label})
-    joined = fill_unknown(joined, CATEGORICAL_FEATURES, UNKNOWN)
-    return joined.select(
+    return rows.withColumn("label", label).select(
         "order_id",
         F.col("review_score").cast("double"),
         "label",
@@ -228,6 +237,13 @@ def build_order_features(t: Tables, satisfied_at: float = SATISFIED_AT) -> DataF
     )
 
 
+def unreviewed_order_features(t: Tables) -> DataFrame:
+    """The same features, by the same rules, of every order that has no review row."""
+    reviewed = t["order_reviews"].select("order_id")
+    rows = _with_features(t, lambda orders: orders.join(reviewed, "order_id", "left_anti"))
+    return rows.select("order_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], *CATEGORICAL_FEATURES)
+
+
 def label_distribution(features: DataFrame) -> DataFrame:
     """Rows per label, their percent of all rows to 2 places, and a display name."""
     g = features.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
