@@ -86,8 +86,9 @@ def _nearest_in_bucket(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         score[query_id[lo : lo + 256, None] == vec_id] = -np.inf
         last = max(0, len(vec_id) - k)
         floor = np.partition(score, last, axis=1)[:, last, None]
-        q, r = np.nonzero((score >= floor) & (score > -np.inf))
-        q, r, best = first_per_query(q, r, score[q, r], k)
+        q, r = np.nonzero((score >= floor - 1e-9 * np.abs(floor)) & (score > -np.inf))
+        # matrix products round by their shape; sums of one row's products do not, so ties stay ties
+        q, r, best = first_per_query(q, r, (a[lo + q] * b[r]).sum(axis=1), k)
         parts.append((query_id[lo + q], vec_id[r], best))
     return pa.table([np.concatenate(x) for x in zip(*parts)], ["query_id", "vec_id", "score"])
 
@@ -133,14 +134,13 @@ def nearest_neighbours(
     indexed = _hashed(rows.where(~is_long).select("vec_id", "vec", unit), tables, 1, seed)
     probing = _hashed(rows.where(is_query).select("vec_id", "vec", unit), tables, probes, seed)
 
-    # one row per bucket: at most tables x signed axes
-    sizes = {r.bucket: r["count"] for r in indexed.groupBy("bucket").count().collect()}
-    tasks = F.lit(1)
-    for bucket, n in sizes.items():
-        if n > BUCKET_ROWS:
-            tasks = F.when(F.col("bucket") == bucket, -(-n // BUCKET_ROWS)).otherwise(tasks)
-    indexed = indexed.withColumn("share", F.pmod(F.xxhash64("vec_id"), tasks).cast("int"))
-    probing = probing.withColumn("share", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    # one row per bucket, at most tables x signed axes, so the sizes can go to every task
+    tasks = F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("tasks")
+    sizes = F.broadcast(written(indexed.groupBy("bucket").agg(tasks), "bucket-sizes"))
+    share = F.pmod(F.xxhash64("vec_id"), "tasks").cast("int")
+    indexed = indexed.join(sizes, "bucket").withColumn("share", share).drop("tasks")
+    shares = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+    probing = probing.join(sizes, "bucket").withColumn("share", shares).drop("tasks")
 
     found = (
         probing.groupBy("bucket", "share")

@@ -72,8 +72,9 @@ def fit_log_ratios(docs: DataFrame, good: DataFrame, text_col: str = "text") ->
         columns = [pa.array(np.arange(BUCKETS)), *map(pa.array, total)]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "raw", "target"])
 
-    marked = docs.join(F.broadcast(good.select("doc_id").withColumn("good", F.lit(True))), "doc_id", "left")
-    counted = marked.select(F.col(text_col).alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
+    texts = docs.select("doc_id", F.col(text_col).alias("text"))
+    marked = texts.join(F.broadcast(good.select("doc_id").withColumn("good", F.lit(True))), "doc_id", "left")
+    counted = marked.select("text", F.coalesce("good", F.lit(False)).alias("good"))
     sums = counted.mapInArrow(run, "bucket long, raw long, target long").groupBy("bucket")
     shares = np.ones((2, BUCKETS))
     for bucket, raw, target in sums.agg(F.sum("raw"), F.sum("target")).collect():

@@ -206,7 +206,8 @@ def toxicity_scores(
 
     Returns the rows' columns (all, or those in ``keep``) with ``score``, which replaces a column of
     that name. Null and empty texts are scored like others. Repeated rows get equal scores. Where
-    the labels leave no toxic or no clean rows to train on, every score is the share of toxic labels.
+    the labels leave no toxic or no clean rows to train on, every score is the share of toxic labels;
+    where they leave none of either to calibrate by, scores are the trees' own probabilities.
     """
     allowed = F.col("toxic").isin(0, 1) & (F.lit(True) if may_learn is None else may_learn)
     sample = labelled_sample(labels, allowed, ["toxic"], sample_rows)
@@ -227,11 +228,14 @@ def toxicity_scores(
         share = learning.agg(F.avg("toxic")).first()[0] or 0.0
         return docs.select(*columns, F.lit(share).alias("score"))
     trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(train)
+    # the caller's columns travel as one, so that their names cannot clash with the models'
+    scored = docs.select(F.struct(*columns).alias("row"), feature_column(F.col(text_col), lexicon).alias("features"))
+    scored = _chance(trees, scored)
     held = _chance(trees, known.where("part >= 8"))
+    if held.select("toxic").distinct().count() < 2:
+        return scored.select("row.*", F.col("chance").alias("score"))
     calibrated = IsotonicRegression(labelCol="toxic", featuresCol="chance", predictionCol="score").fit(held)
-
-    scored = docs.withColumn("features", feature_column(F.col(text_col), lexicon)).select(*columns, "features")
-    return calibrated.transform(_chance(trees, scored)).select(*columns, "score")
+    return calibrated.transform(scored).select("row.*", "score")
 
 
 def _chance(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:

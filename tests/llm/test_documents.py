@@ -128,6 +128,19 @@ def test_toxicity_on_texts_it_has_not_seen(spark):
     assert toxicity_scores(docs.limit(0), labels).count() == 0
 
 
+def test_columns_of_any_name_and_few_labels(spark):
+    """Columns named like those that the models add, and labels that leave a part of the learning empty."""
+    docs, labels = labelled(spark, 300)
+    taken = ["good", "prediction", "features", "probability", "rawPrediction", "chance", "row", "toxic", "text "]
+    docs = docs.select("doc_id", "text", *(F.lit(i).alias(c) for i, c in enumerate(taken)))
+    for found in (toxicity_scores(docs, labels), resample(docs, labels).drop("log_weight", "draw")):
+        assert found.columns[: len(docs.columns)] == docs.columns
+        assert {tuple(r)[2:11] for r in found.collect()} == {tuple(range(9))}
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))
+    scores = toxicity_scores(docs, labels.where(part < 8)).select("score").distinct().collect()
+    assert len(scores) > 1 and all(0 <= s.score <= 1 for s in scores)
+
+
 def test_pipeline_stages_take_and_return_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

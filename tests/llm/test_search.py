@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderlens.llm import cross_polytope
 from orderlens.llm.cross_polytope import nearest_neighbours
 from orderlens.llm.top_k_search import exact_top_k, search_block
 from orderlens.llm.url_rules import judge_urls
@@ -71,6 +72,15 @@ def test_hashing_finds_most_neighbours(spark):
     assert nearest_neighbours(spark.createDataFrame([], VECTORS), F.col("vec_id") == 0).count() == 0
 
 
+def test_every_bucket_may_be_spread_over_tasks(spark, monkeypatch):
+    rows, _ = vector_rows(600)
+    table = spark.createDataFrame(rows, VECTORS)
+    whole = nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=10).drop("score").collect()
+    monkeypatch.setattr(cross_polytope, "BUCKET_ROWS", 2)
+    spread = nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=10).drop("score").collect()
+    assert sorted(spread) == sorted(whole)
+
+
 def test_hashing_finds_neighbours_of_unequal_length(spark):
     rng = np.random.default_rng(5)
     unit = rng.normal(size=(3000, 64))
