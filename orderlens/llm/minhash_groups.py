@@ -23,7 +23,9 @@ PERCENT = 85
 # differences that are 60 % alike, once in 2,500 times.
 SET_BANDS = 25, 5
 DIFFERENCE_BANDS = 32, 3
-FEW = 8  # sets in one bucket up to which each is compared with each
+# Sets in one bucket up to which each is compared with each: at first, and among those left over,
+# where larger buckets are rare and each further round costs more than the pairs it saves.
+FEW, FEW_LEFT_OVER = 8, 64
 
 
 @lru_cache(maxsize=2)
@@ -88,20 +90,20 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node binary, hashes binary")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, few_nodes: int) -> DataFrame:
     """Pairs ``a, b`` to compare, from rows of ``bucket``, ``node`` and ``open``.
 
-    Buckets in which no node is ``open`` are done. Few nodes are paired with each other. In a larger
-    bucket every node is paired with one centre only (``star``): the node that shares most buckets
+    Buckets in which no node is ``open`` are done. Up to ``few_nodes`` are paired with each other. In a
+    larger bucket every node is paired with one centre only (``star``): the node that shares most buckets
     with others, which tends to be the text that the others were made from.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("open").alias("any_open"))
     rows = written(members.join(sizes.where("size > 1 and any_open"), "bucket").drop("any_open"), "buckets")
-    few = rows.where(F.col("size") <= FEW)
+    few = rows.where(F.col("size") <= few_nodes)
     one, other = (few.select("bucket", F.col("node").alias(n), F.col("open").alias(f"open_{n}")) for n in "ab")
     pairs = one.join(other, "bucket").where("a < b and (open_a or open_b)").select("a", "b", F.lit(False).alias("star"))
 
-    crowd = rows.where(F.col("size") > FEW)
+    crowd = rows.where(F.col("size") > few_nodes)
     shared = crowd.groupBy("node").agg(F.sum("size").alias("shared"))
     centres = crowd.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("centre"))
     star = crowd.join(centres, "bucket").select(F.col("centre.node").alias("a"), F.col("node").alias("b"), F.lit(True))
@@ -138,7 +140,7 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     """
     members = classes.select(F.explode("buckets").alias("bucket"), "node", F.lit(True).alias("open"))
     with scratch(docs.sparkSession) as write:
-        pairs = write(_candidates(members), "pairs")
+        pairs = write(_candidates(members, FEW), "pairs")
         involved = pairs.select("a").union(pairs.select("b")).distinct()
         ids = classes.join(involved.toDF("node"), "node", "left_semi").select("first_id").distinct()
         texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["first_id"]), "left_semi")
@@ -152,7 +154,7 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
             members = around.join(left_over, "a").select("a", "b", "linked", F.explode("buckets").alias("bucket"))
             members = members.select(F.xxhash64("a", "bucket").alias("bucket"), F.col("b").alias("node"), (~F.col("linked")).alias("open"))
             either = tested.select("a", "b").union(tested.select("b", "a"))
-            pairs = write(_candidates(members).join(either, ["a", "b"], "left_anti"), "pairs")
+            pairs = write(_candidates(members, FEW_LEFT_OVER).join(either, ["a", "b"], "left_anti"), "pairs")
             tested = tested.union(pairs)
     return reduce(DataFrame.union, links, docs.sparkSession.createDataFrame([], "a binary, b binary"))
 
@@ -175,8 +177,8 @@ def alike_groups(
     kept or left together. Rows without an id take part; they are kept if their group has no id at
     all. Other columns are not read, whatever their names.
 
-    Texts with equal sets count as one before anything is compared, and a bucket gives at most one
-    pair per member (or eight), so large groups of copies cost no more than their size.
+    Texts with equal sets count as one before anything is compared, and a bucket gives one pair per
+    member or, if it is small, a bounded number, so large groups of copies cost no more than their size.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     described = written(_described(rows, words), "described-documents")
