@@ -9,20 +9,22 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.models import classifiers, evaluation, training
+from orderlens.models import classifiers, drivers, evaluation, lateness, segments, training
 from orderlens.models import preprocessing as prep
 from orderlens.models import split
 from orderlens.operators import quality
-from orderlens.plans import features, insights, reports
+from orderlens.plans import cities, features, forecast, insights, reports
 from orderlens.session import fresh_subfolder, shared_folder
 from orderlens.sources import catalog
 from orderlens.sources.catalog import load_order_tables as _load
 from orderlens.sources.reports import read_report, write_report
 from orderlens.sources.schemas import BATCH_TABLES, CART_LINES
-from orderlens.streaming import checkout, daily_sales, events, runner
+from orderlens.sources.spreadsheets import describe_spreadsheets
+from orderlens.streaming import checkout, daily_sales, events, ingest, runner
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str):
@@ -265,6 +267,24 @@ def review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.review_words(_tables(spark, tables_dir, "order_reviews"))
 
 
+def unify_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cities.unify_city_names(_tables(spark, tables_dir, *cities.CITY_COLUMNS))
+
+
+def forecast_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "order_items", "order_headers", "products", "category_translation")
+    return forecast.forecast_category_revenue(t)
+
+
+def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.segment_customers(_tables(spark, tables_dir, "customers", "order_headers", "order_payments"))
+
+
+def predict_late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = [name for name in FEATURE_TABLES if name != "order_reviews"]
+    return lateness.predict_late_deliveries(_tables(spark, tables_dir, *tables))
+
+
 # ---------------------------------------------------------------- model preparation
 
 
@@ -393,15 +413,25 @@ def score_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _finish(run, classifiers.probability_table(scored))
 
 
-def score_unreviewed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict satisfaction for unreviewed orders with the newest saved model; train one only if there is none."""
+def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The newest model saved for these tables; one is trained only if there is none."""
     folder = _model_folder(spark, tables_dir)
     if not classifiers.saved_versions(spark, folder):
         run = _trained(spark, tables_dir)
         run.save_best(folder)
         run.release()
+    return classifiers.load_model(folder)
+
+
+def score_unreviewed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict satisfaction for unreviewed orders with the newest saved model; train one only if there is none."""
     orders = features.unreviewed_order_features(_tables(spark, tables_dir, *FEATURE_TABLES))
-    return classifiers.satisfaction_chances(classifiers.load_model(folder), orders)
+    return classifiers.satisfaction_chances(_saved_model(spark, tables_dir), orders)
+
+
+def satisfaction_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the order features by how much the newest saved model relies on them, on the test orders."""
+    return drivers.satisfaction_drivers(_saved_model(spark, tables_dir), test_order_features(spark, tables_dir))
 
 
 def predictions_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,6 +459,14 @@ def write_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.written_reports(spark, paths)
 
 
+def export_spreadsheet_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six model reports as single CSV files and describe what the files hold."""
+    run = _trained(spark, tables_dir)
+    paths = run.write_spreadsheets(fresh_subfolder(spark, "spreadsheets"))
+    run.release()
+    return describe_spreadsheets(spark, paths)
+
+
 def test_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The test rows of the order feature table."""
     _train, test = split.train_test_split(_features(spark, tables_dir))
@@ -521,6 +559,12 @@ def unified_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_sales.unified_daily_sales(_tables(spark, tables_dir, "order_headers", "order_payments"), live)
 
 
+def ingest_live_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the live topic into an order table by purchase day; say what became of every record."""
+    _orders, received = ingest.ingest_live_orders(_replay(spark, tables_dir), fresh_subfolder(spark, "live-intake"))
+    return received
+
+
 def run_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the archive and metrics queries together on one replayed source.
 

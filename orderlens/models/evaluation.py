@@ -7,7 +7,7 @@ one pass; row weights are not used.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer
@@ -63,35 +63,39 @@ def classification_metrics(pred: DataFrame, label: str = "label", prediction: st
     )
 
 
-def roc_auc(pred: DataFrame, score: str, label: str = "label", buckets: int = AUC_BUCKETS) -> DataFrame:
+def roc_auc(
+    pred: DataFrame, score: str, label: str = "label", buckets: int = AUC_BUCKETS, by: Sequence[str] = ()
+) -> DataFrame:
     """Exact area under the ROC curve: P(score of a positive > score of a negative), ties half.
 
+    With ``by``, one area per value of these columns (few, and never NULL); otherwise one over all rows.
+
     Rows are first reduced to one row per distinct score. The distinct scores are cut into about
     ``buckets`` ranges holding similar numbers of scores (approximate quantiles, so a cluster of
     close scores does not land in one task). Negatives below a score are those of all lower
     buckets, a prefix sum over at most ``buckets`` rows, plus those earlier in its own bucket, a
     window partitioned by bucket. No task sorts all the scores.
     """
-    per_score = pred.groupBy(F.col(score).cast("double").alias("s")).agg(
+    per_score = pred.groupBy(*by, F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1.0).alias("pos"),
         F.count_if(F.col(label) == 0.0).alias("neg"),
     )
-    if per_score.isEmpty():
+    if not by and per_score.isEmpty():
         return pred.sparkSession.createDataFrame([(None,)], "roc_auc double")
     discretizer = QuantileDiscretizer(
         numBuckets=buckets, inputCol="s", outputCol="bucket", relativeError=0.001, handleInvalid="keep"
     )
     per_score = discretizer.fit(per_score).transform(per_score)
-    per_bucket = per_score.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
-    before = F.sum("bucket_neg").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = per_bucket.select("bucket", F.coalesce(before, F.lit(0)).alias("neg_before"))
-    # At most ``buckets`` rows, so the broadcast is bounded by the parameter.
-    joined = per_score.join(F.broadcast(per_bucket), "bucket")
+    per_bucket = per_score.groupBy(*by, "bucket").agg(F.sum("neg").alias("bucket_neg"))
+    before = F.sum("bucket_neg").over(Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    per_bucket = per_bucket.select(*by, "bucket", F.coalesce(before, F.lit(0)).alias("neg_before"))
+    # At most ``buckets`` rows per area, so the broadcast is bounded by the parameter.
+    joined = per_score.join(F.broadcast(per_bucket), [*by, "bucket"])
     within = F.sum("neg").over(
-        Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*by, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     )
     joined = joined.withColumn("neg_below", F.col("neg_before") + F.coalesce(within, F.lit(0)))
-    totals = joined.agg(
+    totals = joined.groupBy(*by).agg(
         F.sum("pos").alias("p"),
         F.sum("neg").alias("n"),
         F.sum(2 * F.col("pos") * F.col("neg_below") + F.col("pos") * F.col("neg")).alias("twice_wins"),
@@ -100,7 +104,7 @@ def roc_auc(pred: DataFrame, score: str, label: str = "label", buckets: int = AU
         (F.col("p") > 0) & (F.col("n") > 0),
         F.col("twice_wins").cast("double") / (F.lit(2.0) * F.col("p").cast("double") * F.col("n").cast("double")),
     )
-    return totals.select(auc.alias("roc_auc"))
+    return totals.select(*by, auc.alias("roc_auc"))
 
 
 def model_metrics(name: str, pred: DataFrame, score: str = "probability_1") -> DataFrame:

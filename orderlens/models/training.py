@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 from orderlens.models import classifiers as C
 from orderlens.models import evaluation as E
 from orderlens.sources.reports import read_report, write_report
+from orderlens.sources.spreadsheets import write_spreadsheet
+
+# File names of the reports for spreadsheet programs.
+SPREADSHEETS = {
+    "model_comparison": "model_metrics.csv",
+    "sample_predictions": "sample_predictions.csv",
+    "confusion_matrix": "confusion_matrix.csv",
+    "diagnose_by_prediction": "diagnostic_by_prediction.csv",
+    "diagnose_by_lateness": "diagnostic_late_delivery.csv",
+    "diagnose_by_delivery_speed": "diagnostic_delivery_group.csv",
+}
+
 
 class SatisfactionRun:
     """Holds the prepared split, the fitted models and their test predictions."""
@@ -87,6 +99,10 @@ class SatisfactionRun:
             paths[name] = write_report(df, f"{folder.rstrip('/')}/{name}")
         return paths
 
+    def write_spreadsheets(self, folder: str) -> list[str]:
+        """Write every report as one CSV file in ``folder`` for spreadsheet programs; return their paths."""
+        return [write_spreadsheet(df, f"{folder.rstrip('/')}/{SPREADSHEETS[name]}") for name, df in self.reports().items()]
+
     def release(self) -> None:
         if self._comparison is not None:
             self._comparison.unpersist()

@@ -244,6 +244,12 @@ def unreviewed_order_features(t: Tables) -> DataFrame:
     return rows.select("order_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], *CATEGORICAL_FEATURES)
 
 
+def every_order_features(t: Tables) -> DataFrame:
+    """The same features, by the same rules, of every order."""
+    rows = _with_features(t, lambda orders: orders)
+    return rows.select("order_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+
+
 def label_distribution(features: DataFrame) -> DataFrame:
     """Rows per label, their percent of all rows to 2 places, and a display name."""
     g = features.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
