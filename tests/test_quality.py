@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.columns import parse_datetime_text, parse_score, rounded_ratio
 from orderlens.operators import quality
@@ -151,3 +152,9 @@ def test_csv_without_schema_infers_types(spark, tmp_path):
     )
     df = catalog.read_csv_table(spark, str(tmp_path / "t"))
     assert dict(df.dtypes) == {"i": "int", "d": "double", "s": "string"}
+
+
+def test_numbers_too_large_for_their_column_become_null(spark):
+    schema = T.StructType([T.StructField("code", T.IntegerType())])
+    found = catalog.bind_schema(spark.sql("select * from values (5L), (3000000000L) t(code)"), schema)
+    assert [r.code for r in found.collect()] == [5, None]
