@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import written
+from orderlens.llm.storage import broadcasts_by_measured_size, written
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -32,14 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links.
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = written(ordered.distinct(), "links")
-    before = None
-    while True:
-        size = links.select(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if size == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct()
-            )
-        before = size
-        flatter = _small_star(_large_star(links).distinct()).where("a <> b").distinct()
-        links = written(flatter, "links")
+    with broadcasts_by_measured_size(links.sparkSession):
+        links = written(ordered.distinct(), "links")
+        before = None
+        while True:
+            size = links.select(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+            if size == before:
+                return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                    links.select("b", "b").distinct()
+                )
+            before = size
+            flatter = _small_star(_large_star(links).distinct()).where("a <> b").distinct()
+            links = written(flatter, "links")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.storage import written
+from orderlens.llm.storage import broadcasts_by_measured_size, written
 from orderlens.llm.text_batches import text_slices
 
 SHINGLE_WORDS = 3
@@ -92,7 +92,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
         ).alias("bucket"),
     )
     sizes = indexed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = written(indexed.join(sizes, "bucket"), "shared-variants")
+    with broadcasts_by_measured_size(prints.sparkSession):
+        shared = written(indexed.join(sizes, "bucket"), "shared-variants")
 
     few = shared.where(F.col("size") <= CROWDED).select("bucket", "print")
     pairs = few.toDF("bucket", "a").join(few.toDF("bucket", "b"), "bucket").where("a < b")
@@ -125,8 +126,10 @@ def near_duplicate_groups(
     roots = connected_components(close_pairs(distinct.select("print"))).toDF("print", "root")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = written(rooted.join(first, "root").select("print", "component_id"), "print-groups")
-    return prints.join(groups, "print").select(
+    with broadcasts_by_measured_size(docs.sparkSession):
+        groups = written(rooted.join(first, "root").select("print", "component_id"), "print-groups")
+        found = written(prints.join(groups, "print"), "grouped-documents")
+    return found.select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -63,6 +63,22 @@ def test_fingerprints_follow_their_definition(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_do_not_pass_through_the_driver(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 12) for _ in range(3000)]
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "200k", "spark.sql.maxBroadcastTableSize": "4m"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        groups = near_duplicate_groups(documents(spark, [*texts, *texts[:9]]))
+        assert groups.where("doc_id <> component_id").count() == 9
+        assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "200k"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(4)
     shared, loop = prose(rng, 60), "abc" * 200
