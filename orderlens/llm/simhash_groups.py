@@ -146,8 +146,10 @@ def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame
         F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("rows")
     )
     by_id = written(by_id, "copies")
-    kept = docs.join(by_id.where("copy").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    again = by_id.where("not copy and rows > 1").select("doc_id")
+    # ids are hashed by the tasks: broadcast, they would pass through the driver; merged, the texts would be sorted
+    copies = by_id.where("copy").select("doc_id").hint("shuffle_hash")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    again = by_id.where("not copy and rows > 1").select("doc_id").hint("shuffle_hash")
     if again.isEmpty():
         return kept
     return kept.join(again, "doc_id", "left_anti").union(

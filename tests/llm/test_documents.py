@@ -73,6 +73,9 @@ def test_near_duplicates_do_not_pass_through_the_driver(spark):
             spark.conf.set(name, value)
         groups = near_duplicate_groups(documents(spark, [*texts, *texts[:9]]))
         assert groups.where("doc_id <> component_id").count() == 9
+        kept = keep_one_per_group(documents(spark, [*texts, *texts[:9]]))
+        assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == 3000
         assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "200k"
     finally:
         for name, value in before.items():
