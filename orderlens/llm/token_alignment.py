@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.chunk_table import BYTE_SYMBOLS, ChunkTable, tokenizer_chunks
 from orderlens.llm.sentencepiece_codec import MARK, load_codec
-from orderlens.llm.storage import scratch, written
+from orderlens.llm.storage import LONG_ROWS, scratch, written
 from orderlens.llm.text_batches import text_slices, texts_of
 
 PART_CHARS = 1 << 16  # longer texts are aligned in parts of about this length
@@ -362,19 +362,18 @@ def align_tokenizers(
         slices = text_slices(batches, "text")
         yield from _blocks(_align_whole(p.column("doc_id").to_pylist(), texts_of(p, "text"), paths) for p in slices)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = {c: batch.column(c)[row].values for c in batch.schema.names}
-                held, times, n_held, known, best = (found[c].to_numpy() for c in ("held", "times", "n_held", "known", "best"))
-                bound = np.cumsum(np.concatenate([[0], n_held]))
-                sums = [np.diff(np.concatenate([[0], np.cumsum(times * x[held])])[bound]) for x in (best, known)]
-                figures = [found[c] for c in _FIGURES]
-                yield pa.RecordBatch.from_arrays([*figures, *(pa.array(x, pa.int64()) for x in sums)], [*_FIGURES, "n_best", "count_sum"])
+    def count(block: pa.Table, rated: pa.Table) -> pa.Table:
+        found = {c: block.column(c)[0].values for c in (*_FIGURES, "n_held", "held", "times")}
+        held, times, n_held = (found[c].to_numpy() for c in ("held", "times", "n_held"))
+        order = np.argsort(rated.column("at").to_numpy())
+        bound = np.cumsum(np.concatenate([[0], n_held]))
+        known = (rated.column(c).to_numpy()[order] for c in ("best", "n"))
+        sums = [np.diff(np.concatenate([[0], np.cumsum(times * x[held])])[bound]) for x in known]
+        return pa.table([*(found[c] for c in _FIGURES), *(pa.array(x, pa.int64()) for x in sums)], [*_FIGURES, "n_best", "count_sum"])
 
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     is_long = F.coalesce(F.length("text") > PART_CHARS, F.lit(False))
-    with scratch(docs.sparkSession) as write:
+    with scratch(docs.sparkSession, LONG_ROWS) as write:
         long = _long_texts(rows.where(is_long), paths, write)
         blocks = rows.where(~is_long).mapInArrow(align, _BLOCK_SCHEMA).union(long)
         blocks = write(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
@@ -386,12 +385,11 @@ def align_tokenizers(
         highest = counts.groupBy(first).agg(F.max("n").alias("highest"))  # one row per id of A at most
         rated = counts.join(F.broadcast(highest), first == highest["a"])
         rated = rated.select("pairs", "n", (F.col("n") == F.col("highest")).cast("long").alias("best"))
-        back = pairs.select("block", "at", "pairs").join(rated, "pairs").groupBy("block")
-        back = back.agg(F.sort_array(F.collect_list(F.struct("at", "n", "best"))).alias("known"))
-        back = back.select("block", F.col("known.n").alias("known"), F.col("known.best").alias("best"))
-        none = F.array().cast("array<long>")
-        answered = blocks.join(back, "block", "left").select(
-            *_FIGURES, "n_held", "held", "times", *(F.coalesce(c, none).alias(c) for c in ("known", "best"))
-        )
+        # each task holds one block and its pairs at a time
+        back = pairs.select("block", "at", "pairs").join(rated, "pairs")
+        back = back.select(F.col("block").alias("held_by"), "at", "n", "best")
         figures = ", ".join(f"{c} {kind}" for c, kind in _FIGURES.items())
-        return written(answered.mapInArrow(count, f"{figures}, n_best long, count_sum long"), "alignments")
+        answered = blocks.drop("pairs", "docs").groupBy("block").cogroup(back.groupBy("held_by")).applyInArrow(
+            count, f"{figures}, n_best long, count_sum long"
+        )
+        return written(answered, "alignments")

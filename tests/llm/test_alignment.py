@@ -6,11 +6,14 @@ from functools import reduce
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import token_alignment
+from orderlens.llm.storage import LONG_ROWS, scratch
 from orderlens.llm.token_alignment import Fragment, Tokens, align_tokenizers, closed_groups, fragment_of, joined
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -75,6 +78,15 @@ def test_alignment_equals_its_definition(spark, monkeypatch, part_chars):
     assert align_tokenizers(documents(spark, []), BYTE_LEVEL, PIECES).count() == 0
 
 
+def test_long_rows_are_written_a_few_at_a_time(spark):
+    with scratch(spark, LONG_ROWS) as write:
+        rows = spark.range(40, numPartitions=1).select(F.expr("transform(sequence(1, 400000), x -> xxhash64(id, x))").alias("ids"))
+        (file,) = write(rows, "long-rows").inputFiles()
+        parts = pq.ParquetFile(file.removeprefix("file://")).metadata
+        assert parts.num_rows == 40
+        assert max(parts.row_group(i).total_byte_size for i in range(parts.num_row_groups)) < 48 << 20
+
+
 def test_fragments_join_in_any_order():
     rng = np.random.default_rng(4)
     for _ in range(150):
