@@ -109,30 +109,43 @@ class Groups:
     text_end: np.ndarray  # per group
 
 
-def _decimals(ids: np.ndarray, last: np.ndarray, mark: str) -> np.ndarray:
+@lru_cache(maxsize=8)
+def _digits(bits: int, mark: bytes) -> np.ndarray:
+    """Eight bytes for every number of up to ``bits`` bits: its digits and ``mark``."""
+    return np.char.add(np.arange(1 << bits).astype("S7"), mark).astype("S8").view(np.uint64)
+
+
+def _decimals(ids: np.ndarray, last: np.ndarray, mark: bytes) -> np.ndarray:
     """Eight bytes per id: its digits, then a comma or, where it is ``last`` of its kind, ``mark``."""
-    n = int(ids.max(initial=0)) + 1
-    digits = np.char.add(np.arange(n).astype("S7"), b",").astype("S8")
-    closing = np.char.add(np.arange(n).astype("S7"), mark.encode()).astype("S8")
-    return np.where(last, closing.view(np.uint64)[ids], digits.view(np.uint64)[ids])
+    bits = int(ids.max(initial=0)).bit_length()
+    return np.where(last, _digits(bits, mark)[ids], _digits(bits, b",")[ids])
 
 
 def closed_groups(tokens: Tokens) -> Groups:
     """The groups of tokens that begin and end at the same places for both tokenizers."""
     a, a_end, b, b_end = tokens.columns()
-    end = np.intersect1d(a_end, b_end, assume_unique=True)
-    link_end = np.union1d(a_end, b_end)
-    link = a[np.searchsorted(a_end, link_end)] << 32 | b[np.searchsorted(b_end, link_end)]
+    if not len(a):
+        return Groups(a_end, a_end, a, np.empty(0, np.uint8), a_end)
+    # Marking the places takes one pass over them, where merging sorted ends would sort or search.
+    first = min(a_end[0], b_end[0])
+    ends = np.zeros(max(a_end[-1], b_end[-1]) - first + 1, np.uint8)
+    ends[a_end - first] = 1
+    ends[b_end - first] |= 2
+    link_end = np.flatnonzero(ends)
+    kind = ends[link_end]
+    of_a, of_b, closes = (kind & 1).astype(bool), kind >= 2, kind == 3
+    link_end += first
+    a_until, b_until, groups_until = np.cumsum(of_a), np.cumsum(of_b), np.cumsum(closes)
+    link = a[a_until - of_a] << 32 | b[b_until - of_b]
     # ids in the order of their text: in each group first those of A, then those of B
-    n_a, n_b = np.searchsorted(a_end, end) + 1, np.searchsorted(b_end, end) + 1
-    group_a, group_b = np.searchsorted(end, a_end), np.searchsorted(end, b_end)
+    n_a, n_b, group = a_until[closes], b_until[closes], groups_until - closes
     order = np.empty(len(a) + len(b), np.uint64)
-    order[np.arange(len(a)) + np.concatenate([[0], n_b])[group_a]] = _decimals(a, np.isin(a_end, end, True), "|")
-    order[np.arange(len(b)) + n_a[group_b]] = _decimals(b, np.isin(b_end, end, True), ";")
+    order[np.arange(len(a)) + np.concatenate([[0], n_b])[group[of_a]]] = _decimals(a, closes[of_a], b"|")
+    order[np.arange(len(b)) + n_a[group[of_b]]] = _decimals(b, closes[of_b], b";")
     text = order.view(np.uint8)
     used = text != 0
     size = np.cumsum(np.concatenate([[0], used.reshape(-1, 8).sum(axis=1)]))
-    return Groups(end, link_end, link, text[used], size[n_a + n_b])
+    return Groups(link_end[closes], link_end, link, text[used], size[n_a + n_b])
 
 
 @dataclass(frozen=True)

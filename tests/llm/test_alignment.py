@@ -87,6 +87,18 @@ def test_long_rows_are_written_a_few_at_a_time(spark):
         assert max(parts.row_group(i).total_byte_size for i in range(parts.num_row_groups)) < 48 << 20
 
 
+def test_groups_are_closed_without_searching_or_sorting(monkeypatch):
+    for name in ("searchsorted", "unique", "intersect1d", "union1d", "isin"):
+        monkeypatch.delattr(np, name)
+    # A ends at bytes 12, 15, 17 and B at 13, 15, 17, counted from the start of a longer text
+    groups = closed_groups(Tokens(*map(np.array, ([7, 80, 9], [12, 15, 17], [1, 20, 3], [13, 15, 17]))))
+    assert groups.end.tolist() == [15, 17]
+    assert groups.link_end.tolist() == [12, 13, 15, 17]
+    assert [divmod(x, 1 << 32) for x in groups.link.tolist()] == [(7, 1), (80, 1), (80, 20), (9, 3)]
+    assert groups.text.tobytes() == b"7,80|1,20;9|3;"
+    assert groups.text_end.tolist() == [10, 14]
+
+
 def test_fragments_join_in_any_order():
     rng = np.random.default_rng(4)
     for _ in range(150):
