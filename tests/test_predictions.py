@@ -115,6 +115,28 @@ def test_only_what_the_model_uses_is_a_driver(spark):
     assert found == drivers.satisfaction_drivers(model, made_up.repartition(5), inputs).collect()
 
 
+def test_values_that_stay_the_same_are_not_scored_again(spark):
+    made_up = spark.range(1000).select(
+        F.col("id").cast("string").alias("order_id"),
+        (F.col("id") % 2).cast("double").alias("label"),
+        ((F.col("id") % 2) + F.rand(1)).alias("telling"),
+        F.lit(3.0).alias("constant"),
+        F.lit(None).cast("double").alias("missing"),
+    )
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=["telling", "constant"], outputCol="features"), LogisticRegression()]).fit(made_up)
+    scored = []
+
+    class Counting:
+        def transform(self, rows):
+            scored.append(rows.count())
+            return fitted.transform(rows)
+
+    found = {r.feature: r for r in drivers.satisfaction_drivers(Counting(), made_up, ["telling", "constant", "missing"]).collect()}
+    assert len(scored) == 1 and 1900 < scored[0] <= 2000
+    assert set(found) == {"telling", "constant", "missing"}
+    assert found["constant"].importance == found["missing"].importance == 0.0 < found["telling"].importance
+
+
 def test_every_row_is_lent_once(spark, monkeypatch):
     monkeypatch.setattr(drivers, "GROUP_ROWS", 50)
     some = spark.range(1000).select(F.col("id").alias("order_id"), F.col("id").alias("value"))
